@@ -287,10 +287,22 @@ def stored_flight_events(spark: SparkSession, root: str) -> DataFrame:
     return events.stored_events(_corrected(spark, root))
 
 
+def stored_events_near(spark: SparkSession, root: str, start: str = DEFAULT_RANGE[0],
+                       end: str = DEFAULT_RANGE[1]) -> DataFrame:
+    """Stored events of the flights whose dates can reach ``[start, end)``.
+
+    The date filter reaches the flights scan; the events themselves are
+    filtered by the extract.
+    """
+    first, last = events.flight_date_window(start, end)
+    flights = scan_flights(_flights(spark, root)).filter(F.col("fl_date").between(first, last))
+    return events.stored_events(fc.tz_correct_flights(flights, _lookups(spark, root)))
+
+
 def event_range_extract(spark: SparkSession, root: str, start: str = DEFAULT_RANGE[0],
                         end: str = DEFAULT_RANGE[1]) -> DataFrame:
     """Feed messages of events in ``[start, end)`` of flights neither cancelled nor diverted."""
-    return events.range_extract(stored_flight_events(spark, root), start, end)
+    return events.range_extract(stored_events_near(spark, root, start, end), start, end)
 
 
 def events_in_time_order(spark: SparkSession, root: str) -> DataFrame:

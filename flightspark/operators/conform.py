@@ -149,19 +149,41 @@ def document_entries(doc: Column) -> Column:
 
 
 def normalized_entries(doc: Column) -> Column:
-    """Entries with ASCII-lower-cased keys, keeping only the last of each key."""
-    lowered = F.transform(
+    """Entries with ASCII-lower-cased keys, keeping only the last of each key.
+
+    Entries are tagged with their position, sorted by key and then from the
+    last position to the first, and folded keeping the first entry of each
+    key.  The lambdas touch only their own arguments, so the document is
+    parsed once per row.
+    """
+    tagged = F.transform(
         document_entries(doc),
-        lambda e: F.struct(ascii_lower(e["key"]).alias("key"), e["value"].alias("value")),
-    )
-    return F.filter(
-        lowered,
-        lambda e, i: ~F.exists(
-            F.slice(lowered, i + 2, F.greatest(F.size(lowered), F.lit(1))),
-            lambda later: later["key"] == e["key"],
+        lambda e, i: F.struct(
+            ascii_lower(e["key"]).alias("key"), (-i).alias("pos"), e["value"].alias("value")
         ),
     )
 
+    def order(left: Column, right: Column) -> Column:
+        return (
+            F.when(left["key"] < right["key"], -1)
+            .when(left["key"] > right["key"], 1)
+            .when(left["pos"] < right["pos"], -1)
+            .when(left["pos"] > right["pos"], 1)
+            .otherwise(0)
+        )
+
+    ordered = F.array_sort(tagged, order)
+    empty = F.array().cast("array<struct<key:string,value:variant>>")
+    start = F.struct(empty.alias("items"), F.lit(None).cast("string").alias("last"))
+
+    def keep_first(acc: Column, e: Column) -> Column:
+        added = F.concat(acc["items"], F.array(F.struct(e["key"].alias("key"), e["value"].alias("value"))))
+        return F.when(acc["last"].eqNullSafe(e["key"]), acc).otherwise(
+            F.struct(added.alias("items"), e["key"].alias("last"))
+        )
+
+    return F.aggregate(ordered, start, keep_first, lambda acc: acc["items"])
+
 
 def normalize_document_keys(docs: DataFrame) -> DataFrame:
     """``(doc_id, key, value)`` per distinct lower-cased key; value is JSON text."""

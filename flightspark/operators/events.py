@@ -86,6 +86,22 @@ def stored_events(flights: DataFrame) -> DataFrame:
     return events.withColumn("event_data", event_json(F.col("event_type")))
 
 
+def flight_date_window(start: str, end: str) -> tuple[str, str]:
+    """Flight dates that can have an event in ``[start, end)``, as ``(first, last)``.
+
+    An event time is the flight date at 00:00 UTC plus a clock of at most 99
+    hours 99 minutes, minus a standard offset within 16 hours either way,
+    plus at most one day of rollover: less than six days after the date and
+    less than one day before it.  Filtering flights on this window first
+    lets the scan skip the other dates.
+    """
+    import datetime as dt
+
+    first = dt.date.fromisoformat(start[:10]) - dt.timedelta(days=6)
+    last = dt.date.fromisoformat(end[:10]) + dt.timedelta(days=1)
+    return first.isoformat(), last.isoformat()
+
+
 def range_extract(events: DataFrame, start: str, end: str) -> DataFrame:
     """Feed messages of stored events with ``start <= event_time < end``.
 

@@ -26,7 +26,7 @@ def build_airport_dimension(lines: DataFrame, polygons: DataFrame, text: str = U
 
 def airport_lookup(dimension: DataFrame) -> DataFrame:
     """``(airport_seq_id, timezone)`` materialized and, when small, broadcast."""
-    lookup = materialize(dimension.select("airport_seq_id", "timezone"))
+    lookup = materialize(dimension.select("airport_seq_id", "timezone"), reliable=False)
     return bounded_broadcast(lookup)
 
 

@@ -27,7 +27,7 @@ class Lookups:
     def build(cls, lines: DataFrame, polygons: DataFrame) -> "Lookups":
         dimension = build_airport_dimension(lines, polygons)
         airports = airport_lookup(dimension)
-        calendar = bounded_broadcast(materialize(offset_calendar(airports)))
+        calendar = bounded_broadcast(materialize(offset_calendar(airports), reliable=False))
         return cls(airports, calendar)
 
 

@@ -36,14 +36,16 @@ def fresh_folder(base: str, label: str) -> str:
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Keep a small, reused intermediate result.
-
-    With a checkpoint folder configured the result is written there, which
-    cuts the lineage and survives the loss of executors; otherwise it is
-    persisted in memory and on disk, and lost blocks are recomputed.
+def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
+    """Keep a reused intermediate result.
+
+    With ``reliable`` and a checkpoint folder configured, the result is
+    written there, which cuts the lineage and survives the loss of
+    executors.  Otherwise it is persisted in memory and on disk, and lost
+    blocks are recomputed from the lineage; that suits small lookups whose
+    lineage is cheap.
     """
-    if checkpoint_dir(df.sparkSession):
+    if reliable and checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
