@@ -74,16 +74,24 @@ def _typed(parsed: Column, field: T.StructField) -> Column:
     return text
 
 
-def decode_messages(messages: DataFrame, body: str = "body", keep: list[str] | None = None) -> DataFrame:
+def decode_messages(messages: DataFrame, body: str = "body", keep: list[str] | None = None,
+                    time_col: str | None = None) -> DataFrame:
     """Typed stream events of the messages whose body is a JSON object.
 
     Each of the 21 flight fields, ``event_type`` and ``event_time`` takes the
     body's value under that lower-case key (keys are case-sensitive), NULL
     when absent or null.  ``keep`` names message columns carried along.
+
+    With ``time_col`` (a watermarked event-time column in ``keep``), the test
+    of the body is tied to that column, so the optimizer keeps it above the
+    watermark and undecodable messages still move the watermark.
     """
     parsed = parse_body(F.col(body))
     staged = messages.select(*(keep or []), F.col(body).alias("_body"), parsed.alias("_p"))
-    good = staged.filter(body_is_object(F.col("_p"), F.col("_body")))
+    ok = body_is_object(F.col("_p"), F.col("_body"))
+    if time_col:
+        ok = F.when(F.col(time_col).isNotNull(), ok).otherwise(F.lit(False))
+    good = staged.filter(ok)
     return good.select(
         *(keep or []),
         *[_typed(F.col("_p"), f).alias(f.name) for f in EVENT_SCHEMA.fields],

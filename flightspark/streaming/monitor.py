@@ -20,8 +20,10 @@ statistics aggregate those.  That state lives only while its window is
 open, and a late event still counts in every window it belongs to that has
 not closed.
 
-Each feed gets its event-time watermark before the feeds are merged, so the
-slower feed sets the pace and cannot have its windows closed by the other.
+Each feed's event time comes from its own attribute; the merged stream has
+one watermark, the largest event time seen on any feed minus a delay.  A
+message can be left out of a window only when that window had closed by
+the watermark in force before the message arrived.
 """
 
 from __future__ import annotations
@@ -101,15 +103,21 @@ def quarantine_stream(spark: SparkSession, feed_paths: dict[str, str],
 
 def watermarked_events(spark: SparkSession, feed_paths: dict[str, str], delay: str = DEFAULT_DELAY,
                        max_files: int | None = None) -> DataFrame:
-    """Decoded events of all feeds, each feed watermarked on its own event time first."""
-    parts = []
-    for stream in _topic_streams(spark, feed_paths, max_files).values():
-        timed = feeds.with_event_time(stream).filter(F.col("event_ts").isNotNull())
-        parts.append(timed.withWatermark("event_ts", delay))
+    """Decoded events of all feeds with one event-time watermark.
+
+    Each feed's event time is read from its own attribute before the feeds
+    are merged; the watermark is then the largest event time seen on any
+    feed minus ``delay``.
+    """
+    parts = [
+        feeds.with_event_time(stream).filter(F.col("event_ts").isNotNull())
+        for stream in _topic_streams(spark, feed_paths, max_files).values()
+    ]
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
-    return feeds.decode_messages(merged, body="value", keep=["message_id", "event_ts"])
+    merged = merged.withWatermark("event_ts", delay)
+    return feeds.decode_messages(merged, body="value", keep=["message_id", "event_ts"], time_col="event_ts")
 
 
 def streaming_delay_stats(events: DataFrame, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE,
