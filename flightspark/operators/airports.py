@@ -101,3 +101,18 @@ def airport_locations(lines: DataFrame, text: str = US_TEXT) -> DataFrame:
         .agg(latest.alias("p"))
         .select("airport_seq_id", "p.latitude", "p.longitude")
     )
+
+
+# Reference SQL (DuckDB) over the raw table ``airport_lines``, used to test
+# the two line filters.
+AIRPORT_LINES_WITHOUT_HEADER_SQL = """
+SELECT line_no, line
+FROM airport_lines
+WHERE NOT starts_with(line, 'AIRPORT_SEQ_ID')
+"""
+
+AIRPORT_LINES_MENTIONING_US_SQL = """
+SELECT line_no, line
+FROM airport_lines
+WHERE contains(line, 'United States')
+"""

@@ -58,3 +58,40 @@ def delay_stats(
     )
     bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
     return grouped.select(*(bounds if with_window else []), *STAT_COLUMNS)
+
+
+# Reference SQL (DuckDB) over ``feed_messages``: delay statistics per window
+# and airport, with the window bounds.  A message belongs to the 12 windows
+# starting at the multiples of 300 s that are at most 3,600 s before it.
+DELAY_WINDOWS_SQL = """
+WITH feed_events AS (
+  SELECT CAST(CAST(event_ts AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) AS event_ts,
+         body->>'$.event_type' AS event_type,
+         CASE WHEN body->>'$.event_type' = 'departed' THEN body->>'$.origin' ELSE body->>'$.dest' END AS airport,
+         TRY_CAST(body->>'$.dep_delay' AS DOUBLE) AS dep_delay,
+         TRY_CAST(body->>'$.arr_delay' AS DOUBLE) AS arr_delay,
+         TRY_CAST(NULLIF(body->>'$.event_time', '') AS TIMESTAMP) AS event_time
+  FROM (SELECT DISTINCT ON (message_id) * FROM feed_messages WHERE topic IN ('departed', 'arrived'))
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+), windowed AS (
+  SELECT to_timestamp((epoch(event_ts)::BIGINT // 300 - i) * 300)::TIMESTAMP AS window_start, *
+  FROM feed_events, range(12) AS t(i)
+)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, airport,
+       avg(CASE WHEN event_type = 'arrived' THEN arr_delay END) AS avg_arr_delay,
+       avg(CASE WHEN event_type = 'departed' THEN dep_delay END) AS avg_dep_delay,
+       count(*) AS num_flights,
+       min(event_time) AS start_time,
+       max(event_time) AS end_time
+FROM windowed
+GROUP BY window_start, airport
+"""
+
+DELAY_STATS_SQL = (
+    "SELECT airport, avg_arr_delay, avg_dep_delay, num_flights, start_time, end_time FROM ("
+    + DELAY_WINDOWS_SQL + ")"
+)
+AVG_ARRIVAL_DELAY_SQL = "SELECT window_start, airport, avg_arr_delay FROM (" + DELAY_WINDOWS_SQL + ")"
+AVG_DEPARTURE_DELAY_SQL = "SELECT window_start, airport, avg_dep_delay FROM (" + DELAY_WINDOWS_SQL + ")"
+EVENT_COUNT_SQL = "SELECT window_start, airport, num_flights FROM (" + DELAY_WINDOWS_SQL + ")"
+EVENT_SPAN_SQL = "SELECT window_start, airport, start_time, end_time FROM (" + DELAY_WINDOWS_SQL + ")"

@@ -120,3 +120,73 @@ def subscribed(messages: DataFrame, topic: str = "topic", topics: list[str] | No
 def event_airport(event_type: Column, origin: Column, dest: Column) -> Column:
     """The origin for departures, the destination for every other type."""
     return F.when(event_type == DEPARTED, origin).otherwise(dest)
+
+
+# Reference SQL (DuckDB) over the raw table ``feed_messages``.  ``feed_events``
+# keeps one row per subscribed message whose body is a JSON object, with the
+# event-time attribute as a UTC timestamp; the statements below build on it.
+_FEED_EVENTS_SQL = """
+WITH feed_events AS (
+  SELECT message_id, topic, publish_ts, body,
+         CAST(CAST(event_ts AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) AS event_ts,
+         body->>'$.event_type' AS event_type,
+         body->>'$.origin' AS origin,
+         body->>'$.dest' AS dest,
+         TRY_CAST(body->>'$.dep_delay' AS DOUBLE) AS dep_delay,
+         TRY_CAST(body->>'$.arr_delay' AS DOUBLE) AS arr_delay,
+         TRY_CAST(NULLIF(body->>'$.event_time', '') AS TIMESTAMP) AS event_time
+  FROM (SELECT DISTINCT ON (message_id) * FROM feed_messages WHERE topic IN ('departed', 'arrived'))
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+)
+"""
+
+EVENT_AIRPORT_SQL = """
+WITH objects AS (
+  SELECT DISTINCT ON (message_id) message_id, body FROM feed_messages
+), valid AS (
+  SELECT * FROM objects WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+)
+SELECT message_id, body->>'$.event_type' AS event_type,
+       CASE WHEN body->>'$.event_type' = 'departed' THEN body->>'$.origin' ELSE body->>'$.dest' END AS airport
+FROM valid
+"""
+
+STREAM_EVENT_TIME_SQL = _FEED_EVENTS_SQL + """
+SELECT message_id, event_ts FROM feed_events
+"""
+
+SLIDING_WINDOW_MEMBERSHIP_SQL = _FEED_EVENTS_SQL + """
+SELECT message_id,
+       to_timestamp((epoch(event_ts)::BIGINT // 300 - i) * 300)::TIMESTAMP AS window_start,
+       to_timestamp((epoch(event_ts)::BIGINT // 300 - i) * 300 + 3600)::TIMESTAMP AS window_end
+FROM feed_events, range(12) AS t(i)
+"""
+
+UNDECODABLE_MESSAGES_SQL = """
+SELECT message_id, topic, publish_ts, body
+FROM (SELECT DISTINCT ON (message_id) * FROM feed_messages WHERE topic IN ('departed', 'arrived'))
+WHERE NOT coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false)
+"""
+
+SUBSCRIBED_MESSAGES_SQL = """
+SELECT message_id, topic, body AS value,
+       CAST(CAST(event_ts AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) AS event_ts
+FROM (SELECT DISTINCT ON (message_id) * FROM feed_messages WHERE topic IN ('departed', 'arrived'))
+"""
+
+MERGED_FEEDS_SQL = """
+SELECT message_id, topic,
+       CAST(CAST(event_ts AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) AS event_ts
+FROM (SELECT DISTINCT ON (message_id) * FROM feed_messages WHERE topic IN ('departed', 'arrived'))
+"""
+
+EVENT_TIME_TEXTS_SQL = """
+SELECT attr, instant, strftime(instant, '%Y-%m-%d %H:%M:%S') AS plain,
+       strftime(instant, '%Y-%m-%d %H:%M:%S') || ' UTC' AS with_utc,
+       strftime(instant, '%Y-%m-%dT%H:%M:%S') || '+00:00' AS rfc3339
+FROM (
+  SELECT DISTINCT event_ts AS attr,
+         CAST(CAST(event_ts AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) AS instant
+  FROM feed_messages
+)
+"""
