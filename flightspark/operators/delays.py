@@ -72,7 +72,7 @@ WITH feed_events AS (
          TRY_CAST(body->>'$.arr_delay' AS DOUBLE) AS arr_delay,
          TRY_CAST(NULLIF(body->>'$.event_time', '') AS TIMESTAMP) AS event_time
   FROM (SELECT DISTINCT ON (message_id) * FROM feed_messages WHERE topic IN ('departed', 'arrived'))
-  WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+  WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
 ), windowed AS (
   SELECT to_timestamp((epoch(event_ts)::BIGINT // 300 - i) * 300)::TIMESTAMP AS window_start, *
   FROM feed_events, range(12) AS t(i)

@@ -136,7 +136,7 @@ WITH feed_events AS (
          TRY_CAST(body->>'$.arr_delay' AS DOUBLE) AS arr_delay,
          TRY_CAST(NULLIF(body->>'$.event_time', '') AS TIMESTAMP) AS event_time
   FROM (SELECT DISTINCT ON (message_id) * FROM feed_messages WHERE topic IN ('departed', 'arrived'))
-  WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+  WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
 )
 """
 
@@ -144,7 +144,7 @@ EVENT_AIRPORT_SQL = """
 WITH objects AS (
   SELECT DISTINCT ON (message_id) message_id, body FROM feed_messages
 ), valid AS (
-  SELECT * FROM objects WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+  SELECT * FROM objects WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
 )
 SELECT message_id, body->>'$.event_type' AS event_type,
        CASE WHEN body->>'$.event_type' = 'departed' THEN body->>'$.origin' ELSE body->>'$.dest' END AS airport
@@ -165,7 +165,7 @@ FROM feed_events, range(12) AS t(i)
 UNDECODABLE_MESSAGES_SQL = """
 SELECT message_id, topic, publish_ts, body
 FROM (SELECT DISTINCT ON (message_id) * FROM feed_messages WHERE topic IN ('departed', 'arrived'))
-WHERE NOT coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false)
+WHERE NOT CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
 """
 
 SUBSCRIBED_MESSAGES_SQL = """
