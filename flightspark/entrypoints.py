@@ -29,7 +29,7 @@ from flightspark.plans import flight_correction as fc
 from flightspark.plans.airport_dimension import build_airport_dimension
 from flightspark.plans.reports import airport_delay_report, decoded_feed_events, time_texts
 from flightspark.schemas import CLOCKS, EVENT_FIELDS, FLIGHT_FIELDS, RAW_FLIGHT_FIELDS
-from flightspark.session import use_utc
+from flightspark.session import spread, use_utc
 from flightspark.sources.airports import airport_csv_scan as split_lines
 from flightspark.sources.flights import flight_json_scan as typed_documents
 from flightspark.sources.flights import flight_table_scan as scan_flights
@@ -117,18 +117,18 @@ def flight_sample(spark: SparkSession, root: str, rate: float | None = DEFAULT_S
 
 def normalize_columns(spark: SparkSession, root: str) -> DataFrame:
     """Lower-cased keys of flight JSON documents, the later of colliding keys winning."""
-    return conform.normalize_document_keys(read_table(use_utc(spark), root, "flight_json"))
+    return conform.normalize_document_keys(spread(read_table(use_utc(spark), root, "flight_json")))
 
 
 def conform_flights(spark: SparkSession, root: str) -> DataFrame:
     """Whether each flight JSON document fits the flight schema, and why not."""
-    docs = read_table(use_utc(spark), root, "flight_json")
+    docs = spread(read_table(use_utc(spark), root, "flight_json"))
     return conform.flag_validity(conform.conform_documents(docs), "doc_id")
 
 
 def flight_json_scan(spark: SparkSession, root: str) -> DataFrame:
     """Typed flights of the valid flight JSON documents."""
-    return typed_documents(read_table(use_utc(spark), root, "flight_json"))
+    return typed_documents(spread(read_table(use_utc(spark), root, "flight_json")))
 
 
 def flight_json_load(spark: SparkSession, root: str) -> DataFrame:

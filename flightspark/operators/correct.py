@@ -16,10 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightspark.functions.clocks import local_to_utc, roll_past, valid_hhmm
+from flightspark.functions.clocks import clock_seconds, roll_past
 from flightspark.operators.tzcalendar import known_zone, with_standard_offset
 from flightspark.schemas import (
     ARRIVAL_CLOCKS,
+    CLOCKS,
     DEPARTURE_CLOCKS,
     FLIGHT_FIELDS,
     RAW_FLIGHT_FIELDS,
@@ -68,23 +69,29 @@ def missing_end(origin_known: Column, dest_known: Column) -> Column:
 def _any_clock(fields: list[str]) -> Column:
     out = F.lit(False)
     for f in fields:
-        out = out | valid_hhmm(F.col(f))
+        out = out | F.col(f"_s_{f}").isNotNull()
     return out
 
 
 def _convert(conformed: DataFrame, airports: DataFrame, calendar: DataFrame):
     """Look up both ends and convert the six clocks; rollover not applied yet.
 
-    Returns the joined rows, the converted clock columns and the condition
-    that drops a flight for an unknown zone: a zone the tz database does not
-    know, at an end with at least one four-digit clock.
+    Each clock is parsed once into seconds after midnight (NULL when not four
+    digits).  Returns the joined rows, the converted clock columns and the
+    condition that drops a flight for an unknown zone: a zone the tz database
+    does not know, at an end with at least one four-digit clock.
     """
-    df = attach_airports(conformed, airports, "left")
+    parsed = conformed.select("*", *[clock_seconds(F.col(c)).alias(f"_s_{c}") for c in CLOCKS])
+    df = attach_airports(parsed, airports, "left")
     df = with_standard_offset(df, calendar, "origin_timezone", "fl_date", "_dep_std")
     df = with_standard_offset(df, calendar, "dest_timezone", "fl_date", "_arr_std")
-    fl_date = F.col("fl_date")
-    conv = {c: local_to_utc(fl_date, F.col(c), F.col("_dep_std")) for c in DEPARTURE_CLOCKS}
-    conv.update({c: local_to_utc(fl_date, F.col(c), F.col("_arr_std")) for c in ARRIVAL_CLOCKS})
+    midnight = F.unix_date(F.col("fl_date")).cast("long") * 86400
+
+    def utc(clock: str, offset: str) -> Column:
+        return F.timestamp_seconds(midnight + F.col(f"_s_{clock}") - F.col(offset))
+
+    conv = {c: utc(c, "_dep_std") for c in DEPARTURE_CLOCKS}
+    conv.update({c: utc(c, "_arr_std") for c in ARRIVAL_CLOCKS})
     zone_dropped = (
         (~known_zone("origin_timezone", "_dep_std") & _any_clock(DEPARTURE_CLOCKS))
         | (~known_zone("dest_timezone", "_arr_std") & _any_clock(ARRIVAL_CLOCKS))
