@@ -27,6 +27,7 @@ from flightspark.operators.geo import zone_of_points
 from flightspark.operators.tzcalendar import with_standard_offset
 from flightspark.plans import flight_correction as fc
 from flightspark.plans.airport_dimension import build_airport_dimension
+from flightspark.plans.reports import airport_daily_delays as daily_delays
 from flightspark.plans.reports import airport_delay_report, decoded_feed_events, time_texts
 from flightspark.schemas import CLOCKS, EVENT_FIELDS, FLIGHT_FIELDS, RAW_FLIGHT_FIELDS
 from flightspark.session import spread, use_utc
@@ -310,6 +311,11 @@ def events_in_time_order(spark: SparkSession, root: str) -> DataFrame:
     return events.number_in_time_order(event_range_extract(spark, root))
 
 
+def airport_daily_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Departures and arrivals per airport and UTC day, with mean delays."""
+    return daily_delays(_corrected(spark, root))
+
+
 def airport_delay_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Per-airport delay statistics over sliding windows from the flights table."""
     return airport_delay_report(stored_flight_events(spark, root))

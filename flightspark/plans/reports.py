@@ -48,3 +48,27 @@ def time_texts(attrs: DataFrame, attr: str = "attr") -> DataFrame:
         F.concat(plain, F.lit(" UTC")).alias("with_utc"),
         F.concat(F.date_format(instant, "yyyy-MM-dd'T'HH:mm:ss"), F.lit("+00:00")).alias("rfc3339"),
     )
+
+
+def airport_daily_delays(corrected: DataFrame) -> DataFrame:
+    """Per airport and UTC day: departures and arrivals with their mean delays.
+
+    Each flight contributes its departure to the origin on the UTC day of
+    ``dep_time`` and its arrival to the destination on the day of
+    ``arr_time``; missing times contribute nothing.  One pass and one
+    partial-then-final aggregate, so a hub airport sends one partial row per
+    day and task.
+    """
+    ends = F.array(
+        F.struct(F.col("origin").alias("airport"), F.to_date("dep_time").alias("day"),
+                 F.lit(True).alias("is_dep"), F.col("dep_delay").alias("delay")),
+        F.struct(F.col("dest").alias("airport"), F.to_date("arr_time").alias("day"),
+                 F.lit(False).alias("is_dep"), F.col("arr_delay").alias("delay")),
+    )
+    rows = corrected.select(F.inline(F.filter(ends, lambda e: e["day"].isNotNull())))
+    return rows.groupBy("airport", "day").agg(
+        F.count(F.when(F.col("is_dep"), 1)).alias("departures"),
+        F.avg(F.when(F.col("is_dep"), F.col("delay"))).alias("avg_dep_delay"),
+        F.count(F.when(~F.col("is_dep"), 1)).alias("arrivals"),
+        F.avg(F.when(~F.col("is_dep"), F.col("delay"))).alias("avg_arr_delay"),
+    )

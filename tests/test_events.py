@@ -72,3 +72,19 @@ def test_time_order_numbering(spark):
 def test_flight_date_window_covers_extremes():
     first, last = ev.flight_date_window("2015-05-01 00:00:00", "2015-05-04 00:00:00")
     assert (first, last) == ("2015-04-25", "2015-05-05")
+
+
+def test_airport_daily_delays(spark):
+    from flightspark.plans.reports import airport_daily_delays
+
+    rows = [
+        flight(D(2015, 3, 7, 20, 33), None, None, D(2015, 3, 8, 1, 0), dep_delay=10, arr_delay=20),
+        flight(D(2015, 3, 7, 21, 0), None, None, None, dep_delay=None, arr_delay=None, diverted=True),
+        flight(None, None, None, None, cancelled=True),
+    ]
+    got = {(r.airport, r.day): r for r in airport_daily_delays(flights(spark, rows)).collect()}
+    assert set(got) == {("ORD", dt.date(2015, 3, 7)), ("DFW", dt.date(2015, 3, 8))}
+    ord_day = got[("ORD", dt.date(2015, 3, 7))]
+    assert (ord_day.departures, ord_day.avg_dep_delay, ord_day.arrivals) == (2, 10.0, 0)
+    dfw_day = got[("DFW", dt.date(2015, 3, 8))]
+    assert (dfw_day.arrivals, dfw_day.avg_arr_delay, dfw_day.departures) == (1, 20.0, 0)
