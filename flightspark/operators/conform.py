@@ -193,89 +193,86 @@ def normalize_document_keys(docs: DataFrame) -> DataFrame:
     )
 
 
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
-def _present(v: Column) -> Column:
-    return v.isNotNull() & ~F.is_variant_null(v)
-
-
-def _is_text(v: Column) -> Column:
-    return _kind(v) == "STRING"
-
-
-def _is_number(v: Column) -> Column:
-    k = _kind(v)
-    return k.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
-
-
-def _text(v: Column) -> Column:
-    return F.when(_present(v) & _is_text(v), F.try_variant_get(v, "$", "string"))
-
-
-def _number(v: Column) -> Column:
-    """DECIMAL value of a JSON number or of numeric text, else NULL."""
-    text = _text(v)
-    from_text = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("decimal(38,9)"))
-    from_number = F.when(_present(v) & _is_number(v), F.try_variant_get(v, "$", "decimal(38,9)"))
-    return F.coalesce(from_number, from_text)
-
-
 def conform_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, typed flight fields and ``reason`` for each JSON document.
 
     Keys are lower-cased first and the last of colliding keys wins; other
-    keys are ignored.  A document that is not a JSON object is invalid.
+    keys are ignored.  A document that is not a JSON object is invalid.  Each
+    field's value and JSON kind are taken once, in a first projection, so the
+    checks stay small enough for whole-stage code generation.
     """
     fields = F.map_from_entries(normalized_entries(F.col("doc")))
     staged = docs.select("doc_id", fields.alias("m"))
-    m = F.col("m")
+    staged = staged.select(
+        "doc_id",
+        F.col("m").isNotNull().alias("is_object"),
+        *[F.element_at(F.col("m"), F.lit(name)).alias(f"v_{name}") for name in RAW_FLIGHT_FIELDS],
+    )
+    staged = staged.select(
+        "*", *[F.schema_of_variant(F.col(f"v_{name}")).alias(f"k_{name}") for name in RAW_FLIGHT_FIELDS]
+    )
 
     def v(name: str) -> Column:
-        return F.element_at(m, F.lit(name))
+        return F.col(f"v_{name}")
+
+    def kind(name: str) -> Column:
+        return F.col(f"k_{name}")
+
+    def present(name: str) -> Column:
+        return v(name).isNotNull() & (kind(name) != "VOID")
+
+    def is_number(name: str) -> Column:
+        k = kind(name)
+        return k.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
+
+    def text(name: str) -> Column:
+        return F.when(kind(name) == "STRING", F.try_variant_get(v(name), "$", "string"))
+
+    def number(name: str) -> Column:
+        t = text(name)
+        return F.coalesce(
+            F.when(is_number(name), F.try_variant_get(v(name), "$", "decimal(38,9)")),
+            F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,9)")),
+        )
 
     out: dict[str, Column] = {}
-    checks: list[tuple[Column, str]] = [(m.isNotNull(), "not a JSON object")]
+    checks: list[tuple[Column, str]] = [(F.col("is_object"), "not a JSON object")]
     for name in REQUIRED_FIELDS:
-        checks.append((_present(v(name)), f"{name} is missing"))
+        checks.append((present(name), f"{name} is missing"))
 
     for name in ["fl_date"] + TEXT_FIELDS + CLOCKS:
-        checks.append((~_present(v(name)) | _is_text(v(name)), f"{name} is not text"))
-        out[name] = _text(v(name))
+        checks.append((~present(name) | (kind(name) == "STRING"), f"{name} is not text"))
+        out[name] = text(name)
     date = _date_from_text(out["fl_date"])
     checks.append((out["fl_date"].isNull() | date.isNotNull(), "fl_date is not a date"))
     out["fl_date"] = date
     out["dep_time"] = F.coalesce(out["dep_time"], F.lit(""))
 
     for name in ID_FIELDS + WHOLE_NUMBER_FIELDS:
-        num = _number(v(name))
-        ok = ~_present(v(name)) | (num.isNotNull() & (num == F.floor(num)))
+        num = number(name)
+        ok = ~present(name) | (num.isNotNull() & (num == F.floor(num)))
         checks.append((ok, f"{name} is not a whole number"))
         out[name] = F.when(ok, num.try_cast("long"))
 
     for name in FLAG_FIELDS:
-        val = v(name)
-        kind = _kind(val)
-        num = F.when(_is_number(val), F.try_variant_get(val, "$", "double"))
-        low = F.lower(_text(val))
+        num = F.when(is_number(name), F.try_variant_get(v(name), "$", "double"))
+        low = F.lower(text(name))
         flag = (
-            F.when(kind == "BOOLEAN", F.try_variant_get(val, "$", "boolean"))
+            F.when(kind(name) == "BOOLEAN", F.try_variant_get(v(name), "$", "boolean"))
             .when(num == 1.0, True)
             .when(num == 0.0, False)
             .when(low.isin("true", "1"), True)
             .when(low.isin("false", "0"), False)
         )
-        checks.append((~_present(val) | flag.isNotNull(), f"{name} is not a flag"))
+        checks.append((~present(name) | flag.isNotNull(), f"{name} is not a flag"))
         out[name] = flag
 
-    dist = v("distance")
-    dist_text = _text(dist)
+    dist_text = text("distance")
     distance = F.coalesce(
-        F.when(_present(dist) & _is_number(dist), F.try_variant_get(dist, "$", "double")),
+        F.when(is_number("distance"), F.try_variant_get(v("distance"), "$", "double")),
         F.when(dist_text.rlike(DECIMAL_PATTERN), dist_text.try_cast("double")),
     )
-    checks.append((~_present(v("distance")) | distance.isNotNull(), "distance is not a number"))
+    checks.append((~present("distance") | distance.isNotNull(), "distance is not a number"))
     out["distance"] = distance
 
     return staged.select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightspark.operators.airports import US_TEXT, airport_locations
 from flightspark.operators.geo import zone_of_points
-from flightspark.session import bounded_broadcast, materialize
+from flightspark.session import materialize
 
 
 def build_airport_dimension(lines: DataFrame, polygons: DataFrame, text: str = US_TEXT) -> DataFrame:
@@ -25,9 +25,8 @@ def build_airport_dimension(lines: DataFrame, polygons: DataFrame, text: str = U
 
 
 def airport_lookup(dimension: DataFrame) -> DataFrame:
-    """``(airport_seq_id, timezone)`` materialized and, when small, broadcast."""
-    lookup = materialize(dimension.select("airport_seq_id", "timezone"), reliable=False)
-    return bounded_broadcast(lookup)
+    """``(airport_seq_id, timezone)``, materialized for reuse by the lookups."""
+    return materialize(dimension.select("airport_seq_id", "timezone"), reliable=False)
 
 
 def zone_timezones(dimension: DataFrame) -> DataFrame:

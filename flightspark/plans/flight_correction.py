@@ -27,8 +27,8 @@ class Lookups:
     def build(cls, lines: DataFrame, polygons: DataFrame) -> "Lookups":
         dimension = build_airport_dimension(lines, polygons)
         airports = airport_lookup(dimension)
-        calendar = bounded_broadcast(materialize(offset_calendar(airports), reliable=False))
-        return cls(airports, calendar)
+        calendar = materialize(offset_calendar(airports), reliable=False)
+        return cls(bounded_broadcast(airports), bounded_broadcast(calendar))
 
 
 def corrected_with_reasons(flights: DataFrame, lookups: Lookups) -> DataFrame:
