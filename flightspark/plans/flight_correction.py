@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -81,12 +82,13 @@ def load_flight_documents(docs: DataFrame, lookups: Lookups) -> tuple[DataFrame,
     return good, bad
 
 
-def sample_flights(flights: DataFrame, rate: float | None) -> DataFrame:
+def sample_flights(flights: DataFrame, rate: float | None, seed: int | None = None) -> DataFrame:
     """Each row kept independently with probability ``rate``.
 
     No rate keeps every row and 0.0 keeps none.  The sample is drawn where
-    the rows are read, so it costs no shuffle.  Callers that reuse a sample
-    must materialize it, since a recomputed sample would differ.
+    the rows are read, so it costs no shuffle.  The seed is fixed when the
+    plan is built (a fresh one per call unless given), so a task recomputed
+    after the loss of an executor draws the same rows again.
     """
     if rate is None:
         return flights
@@ -94,4 +96,6 @@ def sample_flights(flights: DataFrame, rate: float | None) -> DataFrame:
         return flights.filter(F.lit(False))
     if rate >= 1.0:
         return flights
-    return flights.sample(withReplacement=False, fraction=float(rate))
+    if seed is None:
+        seed = random.SystemRandom().randrange(1 << 62)
+    return flights.sample(withReplacement=False, fraction=float(rate), seed=seed)

@@ -140,3 +140,14 @@ def test_correction_matches_brute_force(spark, data_root):
                              if r.reason is None else (r.raw.fl_date, r.raw.origin_airport_seq_id))
         got[key] = got.get(key, 0) + 1
     assert got == expected
+
+
+def test_sample_is_repeatable_and_sized(spark):
+    rows = spark.range(200000).selectExpr("id", "id % 7 AS k")
+    sample = fc.sample_flights(rows, 0.01)
+    first = sorted(r.id for r in sample.collect())
+    assert first == sorted(r.id for r in sample.collect())
+    n, rate = 200000, 0.01
+    assert abs(len(first) - n * rate) <= 5 * (n * rate * (1 - rate)) ** 0.5
+    assert fc.sample_flights(rows, None) is rows
+    assert fc.sample_flights(rows, 0.0).count() == 0
