@@ -36,7 +36,7 @@ def correct(spark, lookups, rows):
     return fc.corrected_with_reasons(flights, lookups).orderBy("crs_dep_time").collect()
 
 
-def test_whole_flight_from_reference_tests(spark, lookups):
+def test_whole_flight_example(spark, lookups):
     (r,) = correct(spark, lookups, [flight(dt.date(2015, 3, 7), 1013603, 1129803, "1433", "1433", "1440",
                                            "1525", "1533", "1533")])
     assert r.reason is None
