@@ -157,6 +157,7 @@ def start_monitor(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     queries: tuple[str, ...] = ("archive", "quarantine", "delays"),
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the monitor's queries and return them.
 
@@ -164,8 +165,25 @@ def start_monitor(
     ``departed`` and ``arrived`` are read.  The three target tables must
     already exist; they are appended to and never created.  With
     ``available_now`` the queries process what is there and stop.
+
+    ``state_partitions`` sets how many partitions the queries' state is
+    split into when they first start (later restarts keep the number their
+    checkpoint recorded); by default the session's shuffle partitions.
+    Every micro-batch runs one task per state partition and operator, so
+    size it to the stream's rate, not to the batch jobs.
     """
     use_utc(spark)
+    if state_partitions is None:
+        return _start_all(spark, feed_paths, targets, delay, max_files_per_trigger, available_now, queries)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return _start_all(spark, feed_paths, targets, delay, max_files_per_trigger, available_now, queries)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def _start_all(spark, feed_paths, targets, delay, max_files_per_trigger, available_now, queries):
     paths = {t: p for t, p in feed_paths.items() if t in feeds.SUBSCRIBED}
     started = []
     if "archive" in queries:
@@ -186,7 +204,9 @@ def start_monitor(
 
 
 def run_monitor(spark: SparkSession, feed_paths: dict[str, str], targets: MonitorTargets,
-                delay: str = DEFAULT_DELAY, max_files_per_trigger: int | None = None) -> None:
+                delay: str = DEFAULT_DELAY, max_files_per_trigger: int | None = None,
+                state_partitions: int | None = None) -> None:
     """Process everything the feeds hold now, then stop (an ``availableNow`` run)."""
-    for query in start_monitor(spark, feed_paths, targets, delay, max_files_per_trigger, available_now=True):
+    for query in start_monitor(spark, feed_paths, targets, delay, max_files_per_trigger, available_now=True,
+                               state_partitions=state_partitions):
         query.awaitTermination()
