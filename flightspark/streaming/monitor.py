@@ -205,8 +205,9 @@ def _start_all(spark, feed_paths, targets, delay, max_files_per_trigger, availab
 
 def run_monitor(spark: SparkSession, feed_paths: dict[str, str], targets: MonitorTargets,
                 delay: str = DEFAULT_DELAY, max_files_per_trigger: int | None = None,
-                state_partitions: int | None = None) -> None:
+                state_partitions: int | None = None,
+                queries: tuple[str, ...] = ("archive", "quarantine", "delays")) -> None:
     """Process everything the feeds hold now, then stop (an ``availableNow`` run)."""
     for query in start_monitor(spark, feed_paths, targets, delay, max_files_per_trigger, available_now=True,
-                               state_partitions=state_partitions):
+                               queries=queries, state_partitions=state_partitions):
         query.awaitTermination()
