@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flightspark.functions.clocks import (
     civil_local_to_utc,
     local_to_utc,
+    local_wall_time,
     roll_past,
     seconds_between,
     valid_datetime,
@@ -200,15 +201,10 @@ def civil_clock_utc(spark: SparkSession, root: str) -> DataFrame:
     triples = _origin_triples(spark, root, _lookups(spark, root))
     zone = F.when(F.col("std_offset").isNotNull(), F.col("timezone"))
     utc = civil_local_to_utc(F.col("fl_date"), F.col("clock"), zone)
-    wall = F.timestamp_seconds(
-        F.unix_date("fl_date").cast("long") * 86400
-        + F.substring("clock", 1, 2).cast("int") * 3600
-        + F.substring("clock", 3, 2).cast("int") * 60
-    )
+    wall = local_wall_time(F.col("fl_date"), F.col("clock"))
     return triples.select(
         "fl_date", "clock", "timezone", utc.alias("utc_time"),
-        F.when(utc.isNotNull(), seconds_between(F.when(valid_hhmm(F.col("clock")), wall), utc))
-        .otherwise(F.lit(0.0)).alias("offset"),
+        F.when(utc.isNotNull(), seconds_between(wall, utc)).otherwise(F.lit(0.0)).alias("offset"),
     )
 
 

@@ -80,14 +80,18 @@ def format_plain_time(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
 
 
+def local_wall_time(fl_date: Column, clock: Column) -> Column:
+    """The local wall time of a clock on ``fl_date``, held as a UTC-based timestamp."""
+    return F.timestamp_seconds(F.unix_date(fl_date).cast("long") * 86400 + clock_seconds(clock))
+
+
 def civil_local_to_utc(fl_date: Column, clock: Column, zone: Column) -> Column:
     """True UTC of a local clock: the instant whose civil time in ``zone`` it is.
 
     Daylight saving is included.  ``zone`` must be a name the tz database
     knows; callers pass NULL for other names, which gives NULL.
     """
-    wall = F.timestamp_seconds(F.unix_date(fl_date).cast("long") * 86400 + clock_seconds(clock))
-    return F.when(valid_hhmm(clock) & zone.isNotNull(), F.to_utc_timestamp(wall, zone))
+    return F.when(zone.isNotNull(), F.to_utc_timestamp(local_wall_time(fl_date, clock), zone))
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

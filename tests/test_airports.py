@@ -81,3 +81,12 @@ def test_dimension_matches_brute_force(spark, data_root):
                for r in build_airport_dimension(lines, polygons).collect()}
         assert got == expected
         assert any(v[2] is None for v in got.values())
+
+
+def test_raw_text_source_numbers_lines_in_file_order(spark, scratch):
+    from flightspark.sources.airports import read_airport_text
+
+    folder = f"{scratch}/raw"
+    spark.createDataFrame([(line,) for _, line in LINES], "value string").coalesce(1).write.text(folder)
+    got = read_airport_text(spark, folder).orderBy("line_no").collect()
+    assert [(r.line_no, r.line) for r in got] == [(n, line.rstrip("\r")) for n, line in LINES]
