@@ -60,6 +60,61 @@ def delay_stats(
     return grouped.select(*(bounds if with_window else []), *STAT_COLUMNS)
 
 
+def delay_stats_by_panes(
+    events: DataFrame,
+    time_col: str = "event_time",
+    size_seconds: int = 3600,
+    slide_seconds: int = 300,
+) -> DataFrame:
+    """Delay statistics with window bounds, built from pre-aggregated panes.
+
+    Events are first combined per airport and pane (the ``slide``-long
+    interval their time falls in); each pane then joins the ``size / slide``
+    windows that contain it, and windows combine their panes' sums, counts,
+    minima and maxima.  Window and pane bounds are multiples of the slide
+    since the epoch, so a window is exactly its panes and the result equals
+    :func:`delay_stats`.  The expansion then works on panes instead of
+    events, which pays off when airports have many events per pane.
+    """
+    if size_seconds % slide_seconds:
+        raise ValueError("the window size must be a multiple of the slide")
+    per_window = size_seconds // slide_seconds
+    keyed = keyed_by_airport(events)
+    seconds = F.floor(F.unix_micros(F.col(time_col)) / 1_000_000).cast("long")
+    pane = (seconds - F.pmod(seconds, F.lit(slide_seconds))).alias("pane")
+    arrived = F.col("event_type") == ARRIVED
+    departed = F.col("event_type") == DEPARTED
+    panes = keyed.filter(F.col(time_col).isNotNull()).groupBy(pane, "airport").agg(
+        F.sum(F.when(arrived, F.col("arr_delay"))).alias("arr_sum"),
+        F.count(F.when(arrived, F.col("arr_delay"))).alias("arr_n"),
+        F.sum(F.when(departed, F.col("dep_delay"))).alias("dep_sum"),
+        F.count(F.when(departed, F.col("dep_delay"))).alias("dep_n"),
+        F.count(F.lit(1)).alias("n"),
+        F.min("event_time").alias("first"),
+        F.max("event_time").alias("last"),
+    )
+    spread_out = panes.select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(per_window - 1))).alias("k")
+    ).withColumn("start", F.col("pane") - F.col("k") * slide_seconds)
+    windows = spread_out.groupBy("start", "airport").agg(
+        (F.sum("arr_sum") / F.sum("arr_n")).alias("avg_arr_delay"),
+        (F.sum("dep_sum") / F.sum("dep_n")).alias("avg_dep_delay"),
+        F.sum("n").alias("num_flights"),
+        F.min("first").alias("start_time"),
+        F.max("last").alias("end_time"),
+    )
+    return windows.select(
+        F.timestamp_seconds("start").alias("window_start"),
+        F.timestamp_seconds(F.col("start") + size_seconds).alias("window_end"),
+        "airport",
+        F.when(F.col("avg_arr_delay").isNotNull(), F.col("avg_arr_delay").cast("double")).alias("avg_arr_delay"),
+        F.col("avg_dep_delay").cast("double").alias("avg_dep_delay"),
+        F.col("num_flights").cast("long").alias("num_flights"),
+        "start_time",
+        "end_time",
+    )
+
+
 # Reference SQL (DuckDB) over ``feed_messages``: delay statistics per window
 # and airport, with the window bounds.  A message belongs to the 12 windows
 # starting at the multiples of 300 s that are at most 3,600 s before it.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightspark.functions.clocks import format_plain_time
 from flightspark.operators import feeds
-from flightspark.operators.delays import delay_stats
+from flightspark.operators.delays import delay_stats, delay_stats_by_panes
 from flightspark.schemas import ARRIVED, DEPARTED
 
 
@@ -23,17 +23,21 @@ def decoded_feed_events(messages: DataFrame) -> DataFrame:
     return feeds.with_event_time(decoded).filter(F.col("event_ts").isNotNull())
 
 
-def airport_delay_report(stored_events: DataFrame) -> DataFrame:
+def airport_delay_report(stored_events: DataFrame, by_panes: bool = False) -> DataFrame:
     """Delay statistics with window bounds from stored events of flown flights.
 
     Departed and arrived events of flights neither cancelled nor diverted,
-    windowed by their own event time.
+    windowed by their own event time.  With ``by_panes`` events are first
+    combined per airport and five-minute pane, which saves work when
+    airports have many events per pane; the rows are the same.
     """
     flown = stored_events.filter(
         F.col("event_type").isin(DEPARTED, ARRIVED)
         & (F.col("cancelled") == F.lit(False))
         & (F.col("diverted") == F.lit(False))
     )
+    if by_panes:
+        return delay_stats_by_panes(flown, "event_time")
     return delay_stats(flown, "event_time", with_window=True)
 
 

@@ -94,3 +94,20 @@ def test_time_texts_round_trip(spark):
             assert back == r.instant
     assert rows[1].plain == "2015-05-01 10:30:00" and rows[1].rfc3339 == "2015-05-01T10:30:00+00:00"
     assert rows[0].with_utc == "2015-05-01 10:00:00 UTC"
+
+
+def test_pane_statistics_equal_direct_statistics(spark, data_root):
+    from flightspark.operators.delays import delay_stats_by_panes
+
+    events = decoded_feed_events(spark.read.parquet(f"{data_root}/sf0.001/feed_messages.parquet"))
+
+    def rounded(df):
+        return sorted(
+            (tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect()),
+            key=lambda r: tuple((v is None, str(v)) for v in r),
+        )
+
+    direct = delay_stats(events, "event_ts", with_window=True)
+    panes = delay_stats_by_panes(events, "event_ts")
+    assert direct.schema.simpleString() == panes.schema.simpleString()
+    assert rounded(direct) == rounded(panes)
