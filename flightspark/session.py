@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -31,11 +29,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
-def fresh_folder(base: str, label: str) -> str:
-    """A new, unused folder path below ``base`` (nothing is created)."""
-    return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
-
-
 def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
     """Keep a reused intermediate result.
 
