@@ -30,7 +30,7 @@ from flightspark.plans import flight_correction as fc
 from flightspark.plans.airport_dimension import build_airport_dimension
 from flightspark.plans.reports import airport_daily_delays as daily_delays
 from flightspark.plans.reports import airport_delay_report, decoded_feed_events, time_texts
-from flightspark.schemas import CLOCKS, EVENT_FIELDS, FLIGHT_FIELDS, RAW_FLIGHT_FIELDS
+from flightspark.schemas import CLOCKS, RAW_FLIGHT_FIELDS
 from flightspark.session import spread, use_utc
 from flightspark.sources.airports import airport_csv_scan as split_lines
 from flightspark.sources.flights import flight_json_scan as typed_documents

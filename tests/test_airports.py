@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from flightspark.operators import airports as ap
 from flightspark.plans.airport_dimension import build_airport_dimension
 from flightspark.sources.airports import airport_csv_scan

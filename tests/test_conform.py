@@ -1,6 +1,5 @@
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from flightspark.operators.conform import conform_documents, normalize_document_keys, normalized_entries

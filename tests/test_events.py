@@ -1,8 +1,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from flightspark.operators import events as ev
 from flightspark.schemas import CORRECTED_FLIGHT_SCHEMA
 

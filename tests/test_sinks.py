@@ -3,7 +3,6 @@ import json
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from flightspark.schemas import CORRECTED_FLIGHT_SCHEMA
 from flightspark.sinks import files
