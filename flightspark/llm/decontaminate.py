@@ -1,77 +1,93 @@
 """Removal of benchmark passages from training documents.
 
 Every run of ten consecutive words of a benchmark item is a window.  The
-distinct windows are broadcast as hashes, in blocks of bounded size; one scan
-of the training texts per block looks up the hash of each of its own ten-word
-runs and compares the words behind every hit.  Only hits are shuffled.
+distinct windows are broadcast as a hash set, in blocks of bounded size.  One
+scan of the training texts per block looks up each of their own runs of five
+words; the runs found are paired up and verified as whole windows.  Only what
+the scan finds is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightspark.llm.words import lower_ascii, split_words
 
 WINDOW = 10
 
-# Everything but digits, letters a-z and characters beyond ASCII.
-NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Everything but digits, letters and characters beyond ASCII; A-Z are lower-cased later.
+NOT_A_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 A_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 # Rows of one broadcast block: about 100 bytes each.
 BLOCK_ROWS = 500_000
 
 
-def normal_words(text: Column) -> Column:
-    return split_words(lower_ascii(text), NOT_A_WORD)
+def raw_words(text: Column) -> Column:
+    return split_words(F.coalesce(text, F.lit("")), NOT_A_WORD)
 
 
-def _runs(words: Column, length: Column | int) -> Column:
-    """Starting positions, from 1, of the runs of ``length`` words."""
-    last = F.size(words) - length + 1
-    return F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+def word_hash(word: Column) -> Column:
+    return F.xxhash64(F.when(word.rlike("[A-Z]"), lower_ascii(word)).otherwise(word))
 
 
-def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Distinct windows of the items, with the ids of the items that hold them.
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often it is used."""
+    return F.transform(F.array(value), body)[0]
 
-    An item with fewer words than ``window`` is one window; one without words
-    has none.  Returns ``hash, n, window, items``.
+
+def run_hashes(words: Column, n: int) -> Column:
+    """A hash of each run of ``n`` words, in text order."""
+    def runs(hashed: Column) -> Column:
+        whole = F.slice(hashed, 1, F.greatest(F.size(hashed) - n + 1, F.lit(0)))
+        return F.transform(whole, lambda w, i: F.xxhash64(w, *[F.get(hashed, i + k) for k in range(1, n)]))
+
+    return let(F.transform(words, word_hash), runs)
+
+
+def half_runs(rows: DataFrame, n: int) -> DataFrame:
+    """One row per run of half of ``n`` words, rounded up: the columns but
+    ``text``, ``start`` from 0 and ``half``, the run's hash."""
+    kept = [c for c in rows.columns if c != "text"]
+    return rows.select(*kept, F.posexplode(run_hashes(raw_words(F.col("text")), -(-n // 2))).alias("start", "half"))
+
+
+def whole_runs(halves: DataFrame, key: str, n: int) -> DataFrame:
+    """Runs of ``n`` words as ``first, last``: the half run at ``start`` and the
+    one that ends the run, 128 bits together."""
+    ahead = n - -(-n // 2)
+    in_text = Window.partitionBy(key).orderBy("start").rangeBetween(ahead, ahead)
+    return halves.withColumn("last", F.max("half").over(in_text)).withColumnRenamed("half", "first").filter(
+        F.col("last").isNotNull())
+
+
+def benchmark_windows(benchmark: DataFrame, n: int, whole_items: bool) -> DataFrame:
+    """Distinct runs of ``n`` words, with the ids of the items that hold them.
+
+    With ``whole_items`` only items of exactly ``n`` words count.  Returns
+    ``first, last, items``.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), normal_words(F.col("text")).alias("words"))
-    length = F.least(F.size("words"), F.lit(window))
-    starts = F.when(length > 0, _runs(F.col("words"), length)).otherwise(F.array().cast("array<int>"))
-    return (
-        items.select("item", length.alias("n"), "words", F.explode(starts).alias("start"))
-        .select("item", "n", F.expr("slice(words, start, n)").alias("window"))
-        .groupBy("n", "window").agg(F.collect_set("item").alias("items"))
-        .select(F.xxhash64("window").alias("hash"), "n", "window", "items")
-    )
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text", F.xxhash64("text").alias("key"))
+    if whole_items:
+        items = items.filter(F.size(raw_words(F.col("text"))) == n)
+    return whole_runs(half_runs(items, n), "key", n).groupBy("first", "last").agg(F.collect_set("item").alias("items"))
 
 
 def find_hits(docs: DataFrame, windows: DataFrame, n: int) -> DataFrame:
     """One row per occurrence of an ``n``-word window: ``row_key, start, n, items``.
 
-    ``windows`` is broadcast, so its size must be bounded.
+    ``windows`` is broadcast, so its size must be bounded.  Texts are scanned
+    for halves of windows; only what is found moves and is put together.
     """
-    def with_hashes(words: Column) -> Column:
-        hashes = F.transform(_runs(words, n), lambda at: F.xxhash64(F.slice(words, at, n)))
-        return F.struct(words.alias("words"), hashes.alias("hashes"))
-
-    # The words become a lambda's argument, so they are cut once and not again for each run.
-    hashed = docs.select(
-        F.xxhash64("doc_id", "text").alias("row_key"),
-        F.inline(F.transform(F.array(normal_words(F.col("text"))), with_hashes)),
-    )
-    runs = hashed.select("row_key", "words", F.posexplode("hashes").alias("start", "hash"))
-    return (
-        runs.join(F.broadcast(windows), "hash")
-        .filter(F.slice("words", F.col("start") + 1, n) == F.col("window"))
-        .select("row_key", "start", F.lit(n).alias("n"), "items")
-    )
+    halves = windows.select(F.explode(F.array("first", "last")).alias("half")).distinct()
+    found = half_runs(docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text"), n).join(
+        F.broadcast(halves), "half", "left_semi")
+    return whole_runs(found, "row_key", n).join(F.broadcast(windows), ["first", "last"]).select(
+        "row_key", "start", F.lit(n).alias("n"), "items")
 
 
 def _covered(hits: Column) -> Column:
@@ -93,13 +109,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     word runs that matched.  Null and empty texts have no words and no hits;
     repeated rows each get their own result; other columns are ignored.
     """
-    windows = benchmark_windows(benchmark, window).checkpoint()
+    lengths = benchmark.select(F.least(F.size(raw_words(F.col("text"))), F.lit(window)).alias("n")).distinct()
     found = []
-    for size in sorted(r.asDict()["n"] for r in windows.groupBy("n").count().collect()):
-        of_size = windows.filter(F.col("n") == size).drop("n")
-        blocks = -(-of_size.count() // BLOCK_ROWS)
+    for n in sorted(r.n for r in lengths.filter("n > 0").collect()):  # at most ``window`` lengths
+        windows = benchmark_windows(benchmark, n, whole_items=n < window).checkpoint()
+        blocks = -(-windows.count() // BLOCK_ROWS)
         for block in range(blocks):
-            found.append(find_hits(docs, of_size.filter(F.pmod("hash", F.lit(blocks)) == block), size))
+            found.append(find_hits(docs, windows.filter(F.pmod("first", F.lit(blocks)) == block), n))
     rows = docs.select(
         "doc_id", F.xxhash64("doc_id", "text").alias("row_key"),
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(A_WORD)).cast("long").alias("n_words"),
