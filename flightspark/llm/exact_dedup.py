@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-BUCKET_ENTRIES = 2_000_000
-MAX_DEPTH = 16
+BUCKET_ENTRIES = 10_000
+MAX_DEPTH = 14
 
 
 def normal_text(text: Column) -> Column:
@@ -52,16 +52,17 @@ def split_directory(counts: dict[int, int], depth: int, bucket_entries: int) ->
 
 
 def build_index(marks: DataFrame, bucket_entries: int = BUCKET_ENTRIES, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """One entry per distinct text: ``bucket, key, digest, n_bytes, keep_id,
-    group_size, chain``; ``chain`` counts the entries that share a key."""
+    """One stored entry per distinct text: ``bucket, chain, key, digest, n_bytes,
+    keep_id, group_size``; ``chain`` counts the entries that share a key."""
     entries = marks.groupBy("key", "digest", "n_bytes").agg(
-        F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")).checkpoint()
-    prefix = F.shiftrightunsigned("key", 64 - max_depth).cast("int")
-    counts = {r[0]: r[1] for r in entries.groupBy(prefix).count().collect()}  # 2 ** max_depth rows at most
-    directory = split_directory(counts, max_depth, bucket_entries)
-    owner = F.element_at(F.lit(directory), prefix + 1) if directory[-1] else F.lit(0)
+        F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"),
+        F.first(F.shiftrightunsigned("key", 64 - max_depth)).alias("prefix")).checkpoint()
+    counts = {r[0]: r[1] for r in entries.groupBy("prefix").count().collect()}  # 2 ** max_depth rows at most
+    buckets = split_directory(counts, max_depth, bucket_entries)
+    directory = marks.sparkSession.createDataFrame(list(enumerate(buckets)), "prefix long, bucket int")
+    owned = entries.join(F.broadcast(directory), "prefix").repartition(buckets[-1] + 1, "bucket")
     chain = F.row_number().over(Window.partitionBy("bucket", "key").orderBy("digest", "n_bytes"))
-    return entries.withColumn("bucket", owner).withColumn("chain", chain)
+    return owned.select("bucket", chain.alias("chain"), "key", "digest", "n_bytes", "keep_id", "group_size").checkpoint()
 
 
 def duplicate_groups(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightspark.llm import bpe, decontaminate, exact_dedup
+from flightspark.llm import bpe, decontaminate, exact_dedup, near_dedup, toxicity
 from flightspark.tables import read_table
 
+# Scores from here on count as toxic.
+TOXIC_FROM = 0.3
+
 
 def benchmark_decontamination(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document lies inside ten-word windows of benchmark items."""
@@ -32,3 +35,17 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The document that stays for every document, by its normalised text."""
     groups = exact_dedup.duplicate_groups(read_table(spark, root, "documents"))
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of linked near copies of every document, named by its smallest id."""
+    return near_dedup.similar_groups(read_table(spark, root, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from three quarters of the labels."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    model = toxicity.train(docs, labels.filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
