@@ -13,7 +13,8 @@ them, which links most of a large group by one comparison each.  Then every
 class that is not yet connected with that one is compared with all classes of
 the key that it is not yet connected with.  Every other pair is connected
 already, so no link between components is lost, and a group is never expanded
-into all of its pairs.
+into all of its pairs.  A parity bitmap of each set bounds the difference of two
+sets from below; only pairs that it cannot rule out are compared in full.
 """
 
 from __future__ import annotations
@@ -27,16 +28,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightspark.llm.components import connected_components
+from flightspark.llm.sketch import summed_counts
+from flightspark.llm.storage import broadcast_if_small
 
 SHINGLE_WORDS = 3
 MIN_PERCENT = 90
-SKETCH_CELLS = 1 << 22
-SKETCH_PARTS = 64
+SKETCH_CELLS = 1 << 21
+PARITY_BITS = 1024
 
 # A shingle counts as frequent from this many documents, and from four times
 # the mean count of a sketch cell.
 FREQUENT = 300
 
+# The number of a class takes this many bits, below the 13 that tell how typical it is.
+NUMBER_BITS = 50
+
 
 def _mixed(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values."""
@@ -64,29 +70,11 @@ def shingle_set(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
 
 def count_sketch(docs: DataFrame, size: int, cells: int = SKETCH_CELLS) -> np.ndarray:
     """Documents per cell of hashed shingles: a summary of fixed size over all texts."""
-    part = cells // SKETCH_PARTS
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(cells, np.int32)
-        for batch in batches:
-            for text in batch["text"]:
-                total[(shingle_set(text, size) % np.uint64(cells)).astype(np.int64)] += 1
-        if total.any():
-            yield pd.DataFrame({"part": range(SKETCH_PARTS), "counts": [
-                total[i * part:(i + 1) * part].tobytes() for i in range(SKETCH_PARTS)]})
+    def add(batch: pd.DataFrame, total: np.ndarray) -> None:
+        for text in batch["text"]:
+            total[(shingle_set(text, size) % np.uint64(cells)).astype(np.int64)] += 1
 
-    def add(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in rows:
-            for i, counts in zip(batch["part"], batch["counts"]):
-                sums[i] = sums.get(i, 0) + np.frombuffer(counts, np.int32).astype(np.int64)
-        yield pd.DataFrame({"part": list(sums), "counts": [s.tobytes() for s in sums.values()]})
-
-    counted = docs.select("text").mapInPandas(count, "part int, counts binary")
-    total = np.zeros(cells, np.int64)
-    for row in counted.repartition(SKETCH_PARTS, "part").mapInPandas(add, "part int, counts binary").collect():
-        total[row.part * part:(row.part + 1) * part] = np.frombuffer(row.counts, np.int64)
-    return np.minimum(total, np.iinfo(np.int32).max).astype(np.int32)
+    return np.minimum(summed_counts(docs.select("text"), add, cells), np.iinfo(np.int32).max).astype(np.int32)
 
 
 def index_keys(shingles: np.ndarray, counts: np.ndarray, frequent: int, min_percent: int) -> np.ndarray:
@@ -102,8 +90,8 @@ def index_keys(shingles: np.ndarray, counts: np.ndarray, frequent: int, min_perc
 
 
 def index_documents(docs: DataFrame, size: int, min_percent: int) -> DataFrame:
-    """``doc_id, n_shingles, class, typical, keys``: ``class`` is equal for equal
-    sets, and ``typical`` is higher the more of a set is found elsewhere."""
+    """``doc_id, n_shingles, class, typical, parity, keys``: ``class`` is equal for
+    equal sets, and ``typical`` (0 to 8191) is higher the more of a set is found elsewhere."""
     counts = count_sketch(docs, size)
     frequent = max(FREQUENT, 4 * int(counts.mean()))
     shared = docs.sparkSession.sparkContext.broadcast(counts)
@@ -114,15 +102,35 @@ def index_documents(docs: DataFrame, size: int, min_percent: int) -> DataFrame:
             for text in batch["text"]:
                 found = shingle_set(text, size)
                 own = shared.value[(found % np.uint64(SKETCH_CELLS)).astype(np.int64)]
+                parity = np.bincount((found >> np.uint64(40)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1
                 rows.append((
-                    len(found), xxhash.xxh3_128_digest(found.tobytes()), float(np.log1p(own).mean()) if len(own) else 0.0,
+                    len(found), xxhash.xxh3_128_digest(found.tobytes()),
+                    min(8191, int(400 * np.log1p(own).mean())) if len(own) else 0, np.packbits(parity.astype(np.uint8)).tobytes(),
                     index_keys(found, own, frequent, min_percent).view(np.int64)))
-            out = pd.DataFrame(rows, columns=["n_shingles", "class", "typical", "keys"])
+            out = pd.DataFrame(rows, columns=["n_shingles", "class", "typical", "parity", "keys"])
             yield pd.concat([batch[["doc_id"]].reset_index(drop=True), out], axis=1)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(
-        index, f"doc_id {id_type}, n_shingles long, class binary, typical double, keys array<long>")
+        index, f"doc_id {id_type}, n_shingles long, class binary, typical long, parity binary, keys array<long>")
+
+
+def may_overlap(min_percent: int) -> Callable[..., Column]:
+    """False only for pairs of sets that differ too much by size or parity.
+
+    Each element in one set only flips one bit, so the bitmaps never differ in
+    more bits than the sets have elements apart.
+    """
+    @F.pandas_udf("boolean")
+    def possible(n: pd.Series, m: pd.Series, left: pd.Series, right: pd.Series) -> pd.Series:
+        if not len(n):
+            return pd.Series([], dtype=bool)
+        rows = [np.frombuffer(b"".join(side), np.uint64).reshape(len(n), -1) for side in (left, right)]
+        apart = np.bitwise_count(rows[0] ^ rows[1]).sum(axis=1).astype(np.int64)
+        # |a xor b| = |a| + |b| - 2 |a and b|, at the least overlap that links.
+        return (100 + min_percent) * apart <= (100 - min_percent) * (n + m)
+
+    return possible
 
 
 def overlap_test(min_percent: int) -> Callable[[Column, Column], Column]:
@@ -138,13 +146,13 @@ def overlap_test(min_percent: int) -> Callable[[Column, Column], Column]:
 
 
 def sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """``doc_id, shingles`` of the wanted documents."""
+    """``number, shingles`` of the wanted ``doc_id, number`` documents."""
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(text, size).tobytes() for text in texts], dtype=object)
 
-    return docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select(
-        "doc_id", packed("text").alias("shingles")).dropDuplicates(["doc_id"])
+    return docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id").select(
+        "number", packed("text").alias("shingles")).dropDuplicates(["number"])
 
 
 def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -158,47 +166,54 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int
     """
     indexed = index_documents(docs, size, min_percent).checkpoint()
     classes = indexed.filter("n_shingles > 0").groupBy("class").agg(
-        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("typical").alias("typical"),
-        F.first("keys").alias("keys"))
-    postings = classes.dropna(subset="id").select("id", "n", "typical", F.explode("keys").alias("key"))
-    leaders = postings.groupBy("key").agg(
-        F.max(F.struct("typical", (-F.col("id")).alias("id"), "n")).alias("top"), F.count("*").alias("members")
-    ).filter("members > 1").select("key", (-F.col("top.id")).alias("leader"), F.col("top.n").alias("leader_n"))
-    postings = postings.join(leaders, "key").checkpoint()
-
-    def fits(a: str, b: str) -> Column:
-        return F.least(a, b) * 100 >= F.greatest(a, b) * min_percent
-
-    sets = sets_of(docs, postings.select(F.col("id").alias("doc_id")).distinct(), size).checkpoint()
-    alike = overlap_test(min_percent)
+        F.min("doc_id").alias("id"), F.first(F.struct("n_shingles", "typical", "parity", "keys")).alias("one")).select(
+        "class", "id", F.monotonically_increasing_id().alias("number"), "one.*").checkpoint()
+    traits = classes.select("number", "id", F.col("n_shingles").alias("n"), "parity")
+
+    # A class in the index is one number, so that the many short rows stay short.
+    seat = F.shiftleft("typical", NUMBER_BITS).bitwiseOR(F.col("number"))
+    number = (1 << NUMBER_BITS) - 1
+    postings = classes.dropna(subset="id").select(F.explode("keys").alias("key"), seat.alias("seat"))
+    leaders = postings.groupBy("key").agg(F.max("seat").alias("top"), F.min("seat").alias("last")).filter("top != last")
+    postings = postings.join(leaders, "key").select(
+        "key", F.col("seat").bitwiseAND(F.lit(number)).alias("a"), F.col("top").bitwiseAND(F.lit(number)).alias("b")
+    ).checkpoint()
+    possible, alike = may_overlap(min_percent), overlap_test(min_percent)
 
     def linked(pairs: DataFrame) -> DataFrame:
-        left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
-        right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-        return pairs.distinct().join(left, "a").join(right, "b").filter(alike("left", "right")).select("a", "b")
-
-    first = linked(postings.filter((F.col("id") != F.col("leader")) & fits("n", "leader_n")).select(
-        F.col("id").alias("a"), F.col("leader").alias("b"))).checkpoint()
+        """The ``(a, b)`` pairs that reach the overlap."""
+        def side(rows: DataFrame, name: str) -> DataFrame:
+            return rows.select(*[F.col(c).alias(name if c == "number" else f"{name}_{c}") for c in rows.columns])
+
+        near = pairs.distinct().join(side(traits, "a"), "a").join(side(traits, "b"), "b").filter(
+            possible("a_n", "b_n", "a_parity", "b_parity")).select("a", "b", "a_id", "b_id").checkpoint()
+        wanted = near.select(F.col("a_id").alias("doc_id"), F.col("a").alias("number")).union(near.select("b_id", "b"))
+        sets = sets_of(docs, wanted.distinct().checkpoint(), size).checkpoint()
+        return near.select("a", "b").join(side(sets, "a"), "a").join(side(sets, "b"), "b").filter(
+            alike("a_shingles", "b_shingles")).select("a", "b").checkpoint()
+
+    first = linked(postings.filter("a != b").select("a", "b"))
     joined = connected_components(first).checkpoint()
 
     def with_component(rows: DataFrame, vertex: str, name: str) -> DataFrame:
         found = joined.select(F.col("vertex").alias(vertex), F.col("component").alias(name))
         return rows.join(found, vertex, "left").withColumn(name, F.coalesce(name, vertex))
 
-    placed = with_component(with_component(postings, "id", "own"), "leader", "main").select("key", "id", "n", "own", "main")
-    apart = placed.filter("own != main")
-    mixed = placed.join(apart.select("key").distinct(), "key", "left_semi")
-    others = mixed.select("key", F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("own").alias("b_own"))
-    rest = apart.withColumnRenamed("id", "a").join(others, "key").filter(
-        (F.col("own") != F.col("b_own")) & fits("n", "b_n") & ((F.col("a") < F.col("b")) | (F.col("b_own") == F.col("main"))))
+    placed = with_component(with_component(postings, "a", "own"), "b", "main").select("key", "a", "own", "main")
+    # The leader itself has been compared with all classes of its key.
+    left_over = placed.join(postings.filter("a = b").select("key", "a"), ["key", "a"], "left_anti")
+    apart = left_over.filter("own != main")
+    others = left_over.select("key", F.col("a").alias("b"), F.col("own").alias("b_own"))
+    rest = apart.join(others, "key").filter(
+        (F.col("own") != F.col("b_own")) & ((F.col("a") < F.col("b")) | (F.col("b_own") == F.col("main"))))
     second = linked(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-    groups = connected_components(first.unionByName(second)).withColumnRenamed("vertex", "id")
-    members = indexed.select("doc_id", "n_shingles", "class")
-    named = classes.select("class", "id").join(groups, "id", "left").select(
-        "class", F.coalesce("component", "id").alias("component"))
-    return members.join(named, "class", "left").select(
+    groups = connected_components(first.unionByName(second)).withColumnRenamed("vertex", "number")
+    placed = traits.join(groups, "number", "left").select("number", "id", F.coalesce("component", "number").alias("component"))
+    smallest = placed.groupBy("component").agg(F.min("id").alias("component_id"))
+    named = classes.select("class", "number").join(placed.join(smallest, "component"), "number").select("class", "component_id")
+    return indexed.select("doc_id", "n_shingles", "class").join(named, "class", "left").select(
         "doc_id", "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
+        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightspark.llm import bpe, decontaminate, exact_dedup, near_dedup, toxicity
+from flightspark.llm import bpe, decontaminate, exact_dedup, html_text, lm_scoring, near_dedup, quality, toxicity, url_filter
+from flightspark.llm.storage import broadcast_if_small
 from flightspark.tables import read_table
 
 # Scores from here on count as toxic.
@@ -49,3 +50,31 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.train(docs, labels.filter(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's url is allowed, by rule or by its host's reputation."""
+    pages = read_table(spark, root, "pages")
+    return url_filter.judge_urls(pages, url_filter.page_outcomes(pages))
+
+
+def good_text_likeness(spark: SparkSession, root: str) -> DataFrame:
+    """How much more each document reads like those labelled good than like all documents."""
+    docs = read_table(spark, root, "documents")
+    good = read_table(spark, root, "labels").filter("quality = 1").select("doc_id")
+    return lm_scoring.cross_entropy_difference(docs, docs.join(broadcast_if_small(good), "doc_id", "left_semi"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of each document; its source is the host and its language the section."""
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", "text", F.col("source").alias("host"), F.col("lang").alias("section"))
+    return quality.quality_scores(docs, read_table(spark, root, "labels"))
+
+
+def main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every page."""
+    pages = read_table(spark, root, "pages")
+    model = html_text.train(pages)
+    found = pages.select("page_id", "url", html_text.main_text(F.col("html"), model).alias("text"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

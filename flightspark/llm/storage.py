@@ -1,11 +1,15 @@
-"""Folders for intermediate results that all executors share."""
+"""Shared folders for intermediate results, and broadcasts of checked size."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Tables of a few short columns are broadcast up to this many rows.
+BROADCAST_ROWS = 1_000_000
 
 
 def shared_folder(spark: SparkSession, label: str) -> str:
@@ -22,3 +26,9 @@ def shared_folder(spark: SparkSession, label: str) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def broadcast_if_small(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a table of short rows for broadcast after counting at most ``most``;
+    a larger one is left to a shuffle join."""
+    return F.broadcast(rows) if rows.count() <= most else rows
