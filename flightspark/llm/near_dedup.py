@@ -33,8 +33,8 @@ from flightspark.llm.storage import broadcast_if_small
 
 SHINGLE_WORDS = 3
 MIN_PERCENT = 90
-SKETCH_CELLS = 1 << 21
-PARITY_BITS = 1024
+SKETCH_CELLS = 1 << 20
+PARITY_BITS = 2048
 
 # A shingle counts as frequent from this many documents, and from four times
 # the mean count of a sketch cell.
@@ -116,7 +116,7 @@ def index_documents(docs: DataFrame, size: int, min_percent: int) -> DataFrame:
 
 
 def may_overlap(min_percent: int) -> Callable[..., Column]:
-    """False only for pairs of sets that differ too much by size or parity.
+    """False only for pairs of sets whose parity differs too much.
 
     Each element in one set only flips one bit, so the bitmaps never differ in
     more bits than the sets have elements apart.
@@ -152,7 +152,7 @@ def sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
         return pd.Series([shingle_set(text, size).tobytes() for text in texts], dtype=object)
 
     return docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id").select(
-        "number", packed("text").alias("shingles")).dropDuplicates(["number"])
+        "number", packed("text").alias("shingles"))
 
 
 def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -161,8 +161,8 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int
     Returns ``doc_id, n_shingles, component_id``: the smallest ``doc_id`` that
     links lead to, itself included.  Null texts and texts without words have
     no shingles and no links.  ``doc_id`` should be unique; rows that repeat an
-    id take part as one document.  Rows without an id get the smallest id of the
-    same text's group, if it has one.  Other columns are ignored.
+    id with another text may link through either text.  Rows without an id get
+    the smallest id of the same text's group, if it has one.  Other columns are ignored.
     """
     indexed = index_documents(docs, size, min_percent).checkpoint()
     classes = indexed.filter("n_shingles > 0").groupBy("class").agg(
@@ -174,8 +174,8 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int
     seat = F.shiftleft("typical", NUMBER_BITS).bitwiseOR(F.col("number"))
     number = (1 << NUMBER_BITS) - 1
     postings = classes.dropna(subset="id").select(F.explode("keys").alias("key"), seat.alias("seat"))
-    leaders = postings.groupBy("key").agg(F.max("seat").alias("top"), F.min("seat").alias("last")).filter("top != last")
-    postings = postings.join(leaders, "key").select(
+    leaders = postings.groupBy("key").agg(F.max("seat").alias("top"))
+    postings = postings.join(leaders, "key").filter("seat != top").select(
         "key", F.col("seat").bitwiseAND(F.lit(number)).alias("a"), F.col("top").bitwiseAND(F.lit(number)).alias("b")
     ).checkpoint()
     possible, alike = may_overlap(min_percent), overlap_test(min_percent)
@@ -185,25 +185,27 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int
         def side(rows: DataFrame, name: str) -> DataFrame:
             return rows.select(*[F.col(c).alias(name if c == "number" else f"{name}_{c}") for c in rows.columns])
 
-        near = pairs.distinct().join(side(traits, "a"), "a").join(side(traits, "b"), "b").filter(
+        sized, parity = traits.drop("parity"), traits.select("number", "parity")
+        of_size = pairs.distinct().join(side(sized, "a"), "a").join(side(sized, "b"), "b").filter(
+            F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * min_percent)
+        near = of_size.join(side(parity, "a"), "a").join(side(parity, "b"), "b").filter(
             possible("a_n", "b_n", "a_parity", "b_parity")).select("a", "b", "a_id", "b_id").checkpoint()
         wanted = near.select(F.col("a_id").alias("doc_id"), F.col("a").alias("number")).union(near.select("b_id", "b"))
-        sets = sets_of(docs, wanted.distinct().checkpoint(), size).checkpoint()
+        sets = sets_of(docs, wanted.distinct().checkpoint(), size)
         return near.select("a", "b").join(side(sets, "a"), "a").join(side(sets, "b"), "b").filter(
-            alike("a_shingles", "b_shingles")).select("a", "b").checkpoint()
+            alike("a_shingles", "b_shingles")).select("a", "b").distinct().checkpoint()
 
-    first = linked(postings.filter("a != b").select("a", "b"))
+    first = linked(postings.select("a", "b"))
     joined = connected_components(first).checkpoint()
 
     def with_component(rows: DataFrame, vertex: str, name: str) -> DataFrame:
         found = joined.select(F.col("vertex").alias(vertex), F.col("component").alias(name))
         return rows.join(found, vertex, "left").withColumn(name, F.coalesce(name, vertex))
 
+    # The leader itself is not among them: it has been compared with all classes of its key.
     placed = with_component(with_component(postings, "a", "own"), "b", "main").select("key", "a", "own", "main")
-    # The leader itself has been compared with all classes of its key.
-    left_over = placed.join(postings.filter("a = b").select("key", "a"), ["key", "a"], "left_anti")
-    apart = left_over.filter("own != main")
-    others = left_over.select("key", F.col("a").alias("b"), F.col("own").alias("b_own"))
+    apart = placed.filter("own != main")
+    others = placed.select("key", F.col("a").alias("b"), F.col("own").alias("b_own"))
     rest = apart.join(others, "key").filter(
         (F.col("own") != F.col("b_own")) & ((F.col("a") < F.col("b")) | (F.col("b_own") == F.col("main"))))
     second = linked(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
