@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flightspark.functions.documents import STRICT, is_json_object
 from flightspark.functions.numbers import DECIMAL_PATTERN, is_whole
 from flightspark.schemas import (
     CLOCKS,
@@ -68,7 +69,7 @@ def _whole(col: Column, dtype: T.DataType) -> tuple[Column, Column]:
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         return F.lit(True), col.cast("long")
     if isinstance(dtype, T.StringType):
-        num = F.when(col.rlike(DECIMAL_PATTERN), col.try_cast("decimal(38,9)"))
+        num = F.when(col.rlike(DECIMAL_PATTERN), col.try_cast("decimal(38,18)"))
         ok = col.isNull() | (num.isNotNull() & (num == F.floor(num)))
         return ok, F.when(ok, num.try_cast("long"))
     x = col.cast("double")
@@ -145,7 +146,7 @@ def conform_rows(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 def document_entries(doc: Column) -> Column:
     """ARRAY of ``(key, value VARIANT)`` in document order; NULL if not a JSON object."""
-    return F.map_entries(F.from_json(doc, "map<string,variant>"))
+    return F.when(is_json_object(doc), F.map_entries(F.from_json(doc, "map<string,variant>", STRICT)))
 
 
 def normalized_entries(doc: Column) -> Column:
@@ -231,8 +232,8 @@ def conform_documents(docs: DataFrame) -> DataFrame:
     def number(name: str) -> Column:
         t = text(name)
         return F.coalesce(
-            F.when(is_number(name), F.try_variant_get(v(name), "$", "decimal(38,9)")),
-            F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,9)")),
+            F.when(is_number(name), F.try_variant_get(v(name), "$", "decimal(38,18)")),
+            F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,18)")),
         )
 
     out: dict[str, Column] = {}

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flightspark.functions.documents import is_json_object
 from flightspark.functions.clocks import parse_plain_time
 from flightspark.schemas import DEPARTED, EVENT_SCHEMA, TIME_FIELDS
 
@@ -48,14 +49,7 @@ def parse_body(body: Column) -> Column:
 
 def body_is_object(parsed: Column, body: Column) -> Column:
     """True when the body parsed as one JSON object."""
-    return (
-        parsed.isNotNull()
-        & parsed[_CORRUPT].isNull()
-        & body.isNotNull()
-        & (F.trim(body) != "")
-        & F.trim(body).startswith("{")
-        & F.trim(body).endswith("}")
-    )
+    return parsed.isNotNull() & parsed[_CORRUPT].isNull() & is_json_object(body)
 
 
 def _typed(parsed: Column, field: T.StructField) -> Column:
@@ -65,7 +59,7 @@ def _typed(parsed: Column, field: T.StructField) -> Column:
     if isinstance(field.dataType, T.DateType):
         return F.try_to_date(text, "yyyy-M-d")
     if isinstance(field.dataType, T.LongType):
-        num = text.try_cast("decimal(38,9)")
+        num = text.try_cast("decimal(38,18)")
         return F.when(num == F.floor(num), num.try_cast("long"))
     if isinstance(field.dataType, T.DoubleType):
         return text.try_cast("double")

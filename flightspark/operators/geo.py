@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightspark.session import bounded_broadcast
+from flightspark.session import with_known_size
 
 DEFAULT_CELL_DEGREES = 5.0
 
@@ -90,8 +90,8 @@ def zone_of_points(
     ).filter(F.col("_x").isNotNull() & F.col("_y").isNotNull())
     located = located.withColumn("cx", _cell(F.col("_x"), cell)).withColumn("cy", _cell(F.col("_y"), cell))
 
-    candidates = located.join(bounded_broadcast(cells), ["cx", "cy"])
-    tested = candidates.join(bounded_broadcast(shapes), "polygon_id").filter(
+    candidates = located.join(with_known_size(cells), ["cx", "cy"])
+    tested = candidates.join(with_known_size(shapes), "polygon_id").filter(
         (F.col("_x") >= F.col("min_lon"))
         & (F.col("_x") <= F.col("max_lon"))
         & (F.col("_y") >= F.col("min_lat"))

@@ -13,7 +13,7 @@ from flightspark.operators.correct import converted_before_rollover, correct_fli
 from flightspark.operators.tzcalendar import offset_calendar
 from flightspark.plans.airport_dimension import airport_lookup, build_airport_dimension
 from flightspark.schemas import FLIGHT_FIELDS, RAW_FLIGHT_FIELDS
-from flightspark.session import bounded_broadcast, materialize, spread
+from flightspark.session import with_known_size
 from flightspark.sources.flights import flight_table_scan
 
 
@@ -28,8 +28,8 @@ class Lookups:
     def build(cls, lines: DataFrame, polygons: DataFrame) -> "Lookups":
         dimension = build_airport_dimension(lines, polygons)
         airports = airport_lookup(dimension)
-        calendar = materialize(offset_calendar(airports), reliable=False)
-        return cls(bounded_broadcast(airports), bounded_broadcast(calendar))
+        calendar = offset_calendar(airports)
+        return cls(with_known_size(airports), with_known_size(calendar))
 
 
 def corrected_with_reasons(flights: DataFrame, lookups: Lookups) -> DataFrame:
@@ -38,7 +38,7 @@ def corrected_with_reasons(flights: DataFrame, lookups: Lookups) -> DataFrame:
     ``reason`` is NULL for a corrected flight.  ``raw`` holds the 19 fields
     as read, for the report of left-out rows; it is pruned when unused.
     """
-    scanned = spread(flight_table_scan(flights))
+    scanned = flight_table_scan(flights)
     with_raw = scanned.select(F.struct(*RAW_FLIGHT_FIELDS).alias("raw"), *RAW_FLIGHT_FIELDS)
     conformed = conform_rows(with_raw, keep=["raw"])
     return correct_flights(conformed, lookups.airports, lookups.calendar, keep=["raw"])
@@ -60,7 +60,7 @@ def flight_rejects(flights: DataFrame, lookups: Lookups) -> DataFrame:
 
 def times_before_rollover(flights: DataFrame, lookups: Lookups) -> DataFrame:
     """Converted times of the corrected flights before the overnight repair."""
-    conformed = conform_rows(spread(flight_table_scan(flights)))
+    conformed = conform_rows(flight_table_scan(flights))
     return converted_before_rollover(conformed, lookups.airports, lookups.calendar)
 
 
@@ -70,7 +70,7 @@ def load_flight_documents(docs: DataFrame, lookups: Lookups) -> tuple[DataFrame,
     Returns the corrected flights with their ``doc_id`` and, apart, the
     ``(doc_id, reason)`` of invalid documents and of dropped flights.
     """
-    conformed = conform_documents(spread(docs)).withColumn("detail", F.col("reason"))
+    conformed = conform_documents(docs).withColumn("detail", F.col("reason"))
     corrected = correct_flights(conformed, lookups.airports, lookups.calendar, keep=["doc_id", "detail"])
     good = corrected.filter(F.col("reason").isNull()).select("doc_id", *FLIGHT_FIELDS)
     bad = corrected.filter(F.col("reason").isNotNull()).select(

@@ -3,13 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-# A lookup table is broadcast only when its counted rows stay below this
-# bound; larger tables go through a shuffle join planned by Spark.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC.
@@ -43,26 +38,12 @@ def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it below ``max_rows``.
-
-    ``df`` should already be materialized: the count is an action.  When the
-    table is larger, it is returned unmarked and Spark plans a shuffle join,
-    with adaptive execution splitting skewed keys.
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cores when its scan has fewer partitions.
+def with_known_size(df: DataFrame) -> DataFrame:
+    """Persist a lookup table and fill it, so that Spark knows its size in bytes.
 
-    A large table already has many more scan splits than cores and is left
-    as it is; a small one stored in a few row groups would otherwise run on a
-    few cores only.
+    Joins with it are then broadcast below the session's broadcast threshold and
+    shuffled beyond it.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+LOAD_COLUMN = "load_id"
+
+
 class MissingTableError(RuntimeError):
     """The target table of a write does not exist; nothing was created."""
 
@@ -37,6 +40,20 @@ def append_table(df: DataFrame, name: str) -> None:
     _aligned(df, columns).write.insertInto(name, overwrite=False)
 
 
-def aligned_stream(stream: DataFrame, name: str) -> DataFrame:
-    """A stream shaped like an existing table, for an append-only sink."""
-    return _aligned(stream, require_table(stream.sparkSession, name))
+def replace_load(df: DataFrame, name: str, load_id: str) -> None:
+    """Put ``df`` into an existing table as the one load of this id.
+
+    The table's last column is its partition column ``load_id``.  Writing a load
+    again replaces it, so a repeated write leaves one copy; other loads stay.
+    """
+    spark = df.sparkSession
+    columns = require_table(spark, name)
+    if columns[-1][0] != LOAD_COLUMN:
+        raise ValueError(f"table {name} needs {LOAD_COLUMN} as its partition column")
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        _aligned(df.withColumn(LOAD_COLUMN, F.lit(load_id)), columns).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(mode, before)

@@ -1,9 +1,10 @@
 """The streaming delay monitor.
 
-Reads the ``departed`` and ``arrived`` feeds (one folder of messages each),
-takes event time from each message's ``event_ts`` attribute and runs three
-append-only queries, each with its own checkpoint so that a restart neither
-loses nor repeats output:
+Reads the ``departed`` and ``arrived`` feeds (folders of messages, or any
+streaming DataFrames), takes event time from each message's ``event_ts``
+attribute and runs three queries that append to existing tables.  Each
+micro-batch is one load of its table: written again after a failure, it
+replaces itself, and all earlier rows stay.
 
 * the **archive**: every decoded event, late ones included, once per message;
 * the **quarantine**: messages whose body is not a JSON object, kept apart
@@ -11,10 +12,10 @@ loses nor repeats output:
 * the **delay statistics**: one row per airport and sliding window, emitted
   once when the watermark passes the window's end.
 
-Repeated deliveries of a message are identical rows.  The archive and the
-quarantine drop them with state keyed by ``(message_id, publish_ts)`` under
-a short publish-time watermark, so the state stays small and events late in
-event time are still kept.  The statistics drop them inside each window:
+Repeated deliveries of a message are identical rows that arrive close together.
+The archive and the quarantine drop them with state that is kept for a while
+after the message was read, so a message counts however late it was
+published.  The statistics drop them inside each window:
 a first aggregate keeps one row per (window, airport, message), and the
 statistics aggregate those.  That state lives only while its window is
 open, and a late event still counts in every window it belongs to that has
@@ -28,6 +29,7 @@ the watermark in force before the message arrived.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,13 +39,14 @@ from pyspark.sql.streaming import StreamingQuery
 from flightspark.operators import feeds
 from flightspark.operators.delays import STAT_COLUMNS, WINDOW_SIZE, WINDOW_SLIDE, keyed_by_airport
 from flightspark.schemas import ARRIVED, DEPARTED, EVENT_SCHEMA, FEED_SCHEMA
-from flightspark.sinks.tables import aligned_stream
+from flightspark.sinks.tables import replace_load, require_table
 from flightspark.session import use_utc
 
 DEFAULT_DELAY = "10 minutes"
-# Copies of a message are delivered close together; their dedupe state is
-# kept for this long in publish time.
-DEFAULT_COPY_HORIZON = "5 minutes"
+# How long after reading a message its copies are recognised.
+DEFAULT_COPY_HORIZON = "1 hour"
+# By event type, a folder of messages or a stream of them with the feed columns.
+Feeds = dict[str, str | DataFrame]
 QUARANTINE_COLUMNS = ["message_id", "topic", "publish_ts", "body"]
 
 
@@ -68,18 +71,19 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(path)
 
 
-def _topic_streams(spark: SparkSession, feed_paths: dict[str, str], max_files: int | None) -> dict[str, DataFrame]:
+def _topic_streams(spark: SparkSession, feed_paths: Feeds, max_files: int | None) -> dict[str, DataFrame]:
     return {
-        topic: read_feed(spark, path, max_files).withColumn("topic", F.lit(topic))
-        for topic, path in feed_paths.items()
+        topic: (feed if isinstance(feed, DataFrame) else read_feed(spark, feed, max_files)).withColumn("topic", F.lit(topic))
+        for topic, feed in feed_paths.items()
     }
 
 
 def _without_copies(stream: DataFrame, horizon: str) -> DataFrame:
-    return stream.withWatermark("publish_ts", horizon).dropDuplicates(["message_id", "publish_ts"])
+    read = stream.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", horizon)
+    return read.dropDuplicatesWithinWatermark(["message_id"]).drop("read_at")
 
 
-def decoded_archive_stream(spark: SparkSession, feed_paths: dict[str, str],
+def decoded_archive_stream(spark: SparkSession, feed_paths: Feeds,
                            max_files: int | None = None, horizon: str = DEFAULT_COPY_HORIZON) -> DataFrame:
     """Decoded events of all feeds, one per message, late events kept."""
     parts = [_without_copies(s, horizon) for s in _topic_streams(spark, feed_paths, max_files).values()]
@@ -89,7 +93,7 @@ def decoded_archive_stream(spark: SparkSession, feed_paths: dict[str, str],
     return feeds.decode_messages(merged, body="value")
 
 
-def quarantine_stream(spark: SparkSession, feed_paths: dict[str, str],
+def quarantine_stream(spark: SparkSession, feed_paths: Feeds,
                       max_files: int | None = None, horizon: str = DEFAULT_COPY_HORIZON) -> DataFrame:
     """Messages of all feeds whose body is not a JSON object, once each."""
     parts = [_without_copies(s, horizon) for s in _topic_streams(spark, feed_paths, max_files).values()]
@@ -101,7 +105,7 @@ def quarantine_stream(spark: SparkSession, feed_paths: dict[str, str],
     )
 
 
-def watermarked_events(spark: SparkSession, feed_paths: dict[str, str], delay: str = DEFAULT_DELAY,
+def watermarked_events(spark: SparkSession, feed_paths: Feeds, delay: str = DEFAULT_DELAY,
                        max_files: int | None = None) -> DataFrame:
     """Decoded events of all feeds with one event-time watermark.
 
@@ -144,26 +148,36 @@ def streaming_delay_stats(events: DataFrame, size: str = WINDOW_SIZE, slide: str
 
 
 def _start(df: DataFrame, table: str, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
-    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).queryName(name)
+    require_table(df.sparkSession, table)
+    run = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+    def write(batch: DataFrame, number: int) -> None:
+        replace_load(batch, table, f"{run}-{number:09d}")
+
+    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).queryName(name).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
-    return writer.toTable(table)
+    return writer.start()
 
 
 def start_monitor(
     spark: SparkSession,
-    feed_paths: dict[str, str],
+    feed_paths: Feeds,
     targets: MonitorTargets,
     delay: str = DEFAULT_DELAY,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     queries: tuple[str, ...] = ("archive", "quarantine", "delays"),
     state_partitions: int | None = None,
+    size: str = WINDOW_SIZE,
+    slide: str = WINDOW_SLIDE,
 ) -> list[StreamingQuery]:
     """Start the monitor's queries and return them.
 
-    ``feed_paths`` maps each subscribed event type to its feed folder; only
-    ``departed`` and ``arrived`` are read.  The three target tables must
-    already exist; they are appended to and never created.  With
+    ``feed_paths`` maps each subscribed event type to its feed, a folder or a
+    streaming DataFrame; only ``departed`` and ``arrived`` are read.  The three
+    target tables must already exist, partitioned by a last column ``load_id``;
+    they are appended to and never created.  ``size`` and ``slide`` set the
+    windows of the statistics.  With
     ``available_now`` the queries process what is there and stop.
 
     ``state_partitions`` sets how many partitions the queries' state is
@@ -174,36 +188,35 @@ def start_monitor(
     """
     use_utc(spark)
     if state_partitions is None:
-        return _start_all(spark, feed_paths, targets, delay, max_files_per_trigger, available_now, queries)
+        return _start_all(spark, feed_paths, targets, delay, max_files_per_trigger, available_now, queries, size, slide)
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
-        return _start_all(spark, feed_paths, targets, delay, max_files_per_trigger, available_now, queries)
+        return _start_all(spark, feed_paths, targets, delay, max_files_per_trigger, available_now, queries, size, slide)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def _start_all(spark, feed_paths, targets, delay, max_files_per_trigger, available_now, queries):
+def _start_all(spark, feed_paths, targets, delay, max_files_per_trigger, available_now, queries, size, slide):
     paths = {t: p for t, p in feed_paths.items() if t in feeds.SUBSCRIBED}
     started = []
     if "archive" in queries:
         archive = decoded_archive_stream(spark, paths, max_files_per_trigger)
-        archive = aligned_stream(archive.select(*[f.name for f in EVENT_SCHEMA.fields]), targets.archive_table)
+        archive = archive.select(*[f.name for f in EVENT_SCHEMA.fields])
         started.append(_start(archive, targets.archive_table, targets.checkpoint("archive"), available_now,
                               f"archive_{id(targets)}"))
     if "quarantine" in queries:
-        bad = aligned_stream(quarantine_stream(spark, paths, max_files_per_trigger), targets.quarantine_table)
+        bad = quarantine_stream(spark, paths, max_files_per_trigger)
         started.append(_start(bad, targets.quarantine_table, targets.checkpoint("quarantine"), available_now,
                               f"quarantine_{id(targets)}"))
     if "delays" in queries:
-        stats = streaming_delay_stats(watermarked_events(spark, paths, delay, max_files_per_trigger))
-        stats = aligned_stream(stats, targets.delays_table)
+        stats = streaming_delay_stats(watermarked_events(spark, paths, delay, max_files_per_trigger), size, slide)
         started.append(_start(stats, targets.delays_table, targets.checkpoint("delays"), available_now,
                               f"delays_{id(targets)}"))
     return started
 
 
-def run_monitor(spark: SparkSession, feed_paths: dict[str, str], targets: MonitorTargets,
+def run_monitor(spark: SparkSession, feed_paths: Feeds, targets: MonitorTargets,
                 delay: str = DEFAULT_DELAY, max_files_per_trigger: int | None = None,
                 state_partitions: int | None = None,
                 queries: tuple[str, ...] = ("archive", "quarantine", "delays")) -> None:

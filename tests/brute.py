@@ -71,15 +71,10 @@ def known_zone(name):
         return None
 
 
-def as_utc(day: dt.date, hhmm, zone):
-    """(UTC datetime or None, offset seconds) at the zone's standard offset."""
-    if hhmm is None or not HHMM.fullmatch(hhmm) or zone is None:
-        return None, 0.0
-    tz = pytz.timezone(zone)
-    loc = tz.localize(dt.datetime(day.year, day.month, day.day))
-    loc += dt.timedelta(hours=int(hhmm[:2]), minutes=int(hhmm[2:]))
-    std = loc.utcoffset() - loc.dst()
-    return loc.replace(tzinfo=None) - std, std.total_seconds()
+def standard_offset(zone: str, day: dt.date) -> dt.timedelta:
+    """The zone's offset without its daylight-saving part at midnight of the day."""
+    midnight = pytz.timezone(zone).localize(dt.datetime.combine(day, dt.time()))
+    return midnight.utcoffset() - midnight.dst()
 
 
 def whole(v):
@@ -94,33 +89,37 @@ def conform_row(r) -> bool:
     return all(whole(r[k]) for k in ["dep_delay", "taxi_out", "taxi_in", "arr_delay"])
 
 
+# The airport whose zone each clock is in, and the clock that decides whether
+# that airport's offset is reported.
+CLOCKS = {
+    "origin": ("crs_dep_time", "dep_time", "wheels_off"),
+    "dest": ("wheels_on", "crs_arr_time", "arr_time"),
+}
+OFFSETS = {"origin": ("dep_airport_tzoffset", "wheels_off"), "dest": ("arr_airport_tzoffset", "wheels_on")}
+
+
 def correct_row(r, airports):
     """(reason or None, corrected dict or None) for one raw row with lower-case keys."""
     if not conform_row(r):
         return "invalid", None
-    o, d = airports.get(r["origin_airport_seq_id"]), airports.get(r["dest_airport_seq_id"])
-    if o is None or d is None:
+    ends = {end: airports.get(r[f"{end}_airport_seq_id"]) for end in CLOCKS}
+    if None in ends.values():
         return "unknown_airport", None
-    oz, dz = o[2], d[2]
-    dep = r["dep_time"] if r["dep_time"] is not None else ""
-    clocks = {"crs_dep_time": r["crs_dep_time"], "dep_time": dep, "wheels_off": r["wheels_off"],
-              "crs_arr_time": r["crs_arr_time"], "arr_time": r["arr_time"], "wheels_on": r["wheels_on"]}
-    for zone, fields in ((oz, ["crs_dep_time", "dep_time", "wheels_off"]),
-                         (dz, ["crs_arr_time", "arr_time", "wheels_on"])):
-        if zone is not None and known_zone(zone) is None and any(
-                clocks[f] is not None and HHMM.fullmatch(clocks[f]) for f in fields):
-            return "unknown_zone", None
     out = {}
-    for f in ["crs_dep_time", "dep_time", "wheels_off"]:
-        out[f], dep_off = as_utc(r["fl_date"], clocks[f], oz if oz and known_zone(oz) else None)
-    for f in ["crs_arr_time", "arr_time", "wheels_on"]:
-        out[f], arr_off = as_utc(r["fl_date"], clocks[f], dz if dz and known_zone(dz) else None)
-    for f in ["wheels_off", "crs_arr_time", "arr_time", "wheels_on"]:
-        if out[f] is not None and out["dep_time"] is not None and out[f] < out["dep_time"]:
-            out[f] = out[f] + dt.timedelta(hours=24)
-    out["dep_airport_tzoffset"] = dep_off
-    out["arr_airport_tzoffset"] = arr_off
-    return None, out
+    for end, names in CLOCKS.items():
+        zone = ends[end][2]
+        usable = [n for n in names if zone and HHMM.fullmatch(r[n] or "")]
+        if usable and known_zone(zone) is None:
+            return "unknown_zone", None
+        offset = standard_offset(zone, r["fl_date"]) if usable else dt.timedelta()
+        midnight = dt.datetime.combine(r["fl_date"], dt.time())
+        out |= {n: midnight + dt.timedelta(minutes=60 * int(r[n][:2]) + int(r[n][2:])) - offset if n in usable else None
+                for n in names}
+        column, decides = OFFSETS[end]
+        out[column] = offset.total_seconds() if decides in usable else 0.0
+    departure = out["dep_time"]
+    overnight = [n for n in ("wheels_off", *CLOCKS["dest"]) if departure and out[n] and out[n] < departure]
+    return None, out | {n: out[n] + dt.timedelta(days=1) for n in overnight}
 
 
 def parse_rfc3339(text):

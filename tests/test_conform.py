@@ -1,7 +1,9 @@
+import pytest
 import json
 
 from pyspark.sql import functions as F
 
+from flightspark.functions.documents import is_json_object
 from flightspark.operators.conform import conform_documents, normalize_document_keys, normalized_entries
 
 import brute
@@ -76,3 +78,12 @@ def test_conform_matches_brute_force(spark, data_root):
     expected = {r.doc_id: brute.conform_doc(r.doc) is None for r in docs.collect()}
     assert got == expected
     assert 0 < sum(got.values()) < len(got)
+
+
+@pytest.mark.parametrize("text, want", [
+    ('{"a": 1}', True), ('\t{"a": 1}\n', True), ("{'a': 1}", False), ('{"a": 1} {"a": 2}', False),
+    ('{"a": 1} x}', False), ('[{"a": 1}]', False), ('{"a": ', False), ("", False), (None, False), ('{"a": 1}, {"b": 2}', False),
+])
+def test_one_json_object(spark, text, want):
+    row = spark.createDataFrame([(text,)], "doc string").select(is_json_object(F.col("doc")).alias("ok")).first()
+    assert row.ok is want

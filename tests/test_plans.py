@@ -22,7 +22,8 @@ def plan(df):
 def test_correction_never_shuffles_flights_and_stays_in_the_jvm(spark, data_root):
     text = plan(E.tz_correct_flights(spark, f"{data_root}/sf0.001"))
     assert sum(line.startswith("BroadcastHashJoin") for line in text.splitlines()) == 4
-    assert "SortMergeJoin" not in text and "hashpartitioning" not in text
+    assert "SortMergeJoin" not in text and "Exchange hashpartitioning" not in text
+    assert "RoundRobinPartitioning" not in text
     assert not re.search(r"EvalPython|MapInPandas|PythonUDF|FlatMapGroupsInPandas", text)
 
 

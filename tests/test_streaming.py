@@ -40,7 +40,8 @@ def make_targets(spark, base):
     for label, schema in (("archive", ddl(EVENT_SCHEMA)), ("delays", ddl(DELAY_STATS_SCHEMA)),
                           ("quarantine", "message_id bigint, topic string, publish_ts timestamp, body string")):
         names[label] = f"{label}_{tag}"
-        spark.sql(f"CREATE TABLE {names[label]} ({schema}) USING parquet LOCATION '{base}/{label}'")
+        spark.sql(f"CREATE TABLE {names[label]} ({schema}, load_id string) USING parquet "
+                  f"PARTITIONED BY (load_id) LOCATION '{base}/{label}'")
     return monitor.MonitorTargets(names["archive"], names["delays"], names["quarantine"], f"{base}/ck")
 
 
@@ -116,7 +117,7 @@ def test_stream_equals_batch_on_closed_windows(spark, scratch):
     last = max(m[1] for b in batches for _, m in b)
     cutoff = last - dt.timedelta(minutes=10)
     closed = expected.filter(F.col("window_end") <= F.lit(cutoff)).drop("window_start", "window_end")
-    got = spark.table(targets.delays_table)
+    got = spark.table(targets.delays_table).drop("load_id")
     g, c = as_sorted(got.collect()), as_sorted(closed.collect())
     missing = [r for r in c if r not in g]
     extra = [r for r in g if r not in c]
@@ -159,3 +160,25 @@ def test_missing_table_is_an_error(spark, scratch):
     with pytest.raises(Exception):
         monitor.start_monitor(spark, paths, targets)
     assert not spark.catalog.tableExists("nope_a")
+
+
+def test_tables_keep_their_rows_and_late_publishes(spark, scratch):
+    first = [[("departed", msg(1, "departed", "AAA", "2015-05-01 12:00:00"))],
+             [("departed", msg(2, "departed", "BBB", "2015-05-01 10:00:00", publish=D(2015, 5, 1, 10)))]]
+    targets = make_targets(spark, scratch)
+    paths = publish(spark, scratch, first)
+    monitor.run_monitor(spark, paths, targets, max_files_per_trigger=1, queries=("archive",))
+    assert sorted(r.origin for r in spark.table(targets.archive_table).collect()) == ["AAA", "BBB"]
+    again = monitor.MonitorTargets(targets.archive_table, targets.delays_table, targets.quarantine_table, f"{scratch}/ck2")
+    monitor.run_monitor(spark, paths, again, queries=("archive",))
+    assert sorted(r.origin for r in spark.table(targets.archive_table).collect()) == ["AAA", "AAA", "BBB", "BBB"]
+
+
+def test_streams_and_windows_can_be_given(spark, scratch):
+    batches = [[("departed", msg(1, "departed", "AAA", "2015-05-01 12:00:00"))],
+               [("departed", msg(2, "departed", "AAA", "2015-05-01 18:00:00"))]]
+    feeds = {t: monitor.read_feed(spark, p, 1) for t, p in publish(spark, scratch, batches).items()}
+    targets = make_targets(spark, scratch)
+    for query in monitor.start_monitor(spark, feeds, targets, queries=("delays",), size="2 hours", slide="1 hour"):
+        query.awaitTermination()
+    assert [r.num_flights for r in spark.table(targets.delays_table).collect()] == [1, 1]
