@@ -9,11 +9,13 @@ candidates by itself.
 
 Documents with equal shingle sets are one class and are compared once.  The
 classes of an index key are first compared with the most typical one among
-them, which links most of a large group by one comparison each.  Then every
-class that is not yet connected with that one is compared with all classes of
-the key that it is not yet connected with.  Every other pair is connected
-already, so no link between components is lost, and a group is never expanded
-into all of its pairs.  A parity bitmap of each set bounds the difference of two
+them, which links most of a large group by one comparison each.  What is left
+are the pairs with a class that is not connected with that leader.  In a key of
+few classes they are compared one by one.  In a crowded key both sets are taken
+as their differences from the leader: if one of them is not linked with the
+leader, the two can only link when they share more than half of the other's
+differences, so they are found by the rarest of these.  No link between
+components is lost, and a group is never expanded into all of its pairs.  A parity bitmap of each set bounds the difference of two
 sets from below; only pairs that it cannot rule out are compared in full.
 """
 
@@ -40,6 +42,9 @@ PARITY_BITS = 2048
 # the mean count of a sketch cell.
 FREQUENT = 300
 
+# Keys with more classes than this are searched by differences from their leader.
+CROWDED = 32
+
 # The number of a class takes this many bits, below the 13 that tell how typical it is.
 NUMBER_BITS = 50
 
@@ -89,10 +94,27 @@ def index_keys(shingles: np.ndarray, counts: np.ndarray, frequent: int, min_perc
     return np.concatenate([single, _mixed(common[first] * np.uint64(3) + _mixed(common[second]))])
 
 
-def index_documents(docs: DataFrame, size: int, min_percent: int) -> DataFrame:
+def difference_keys(own: np.ndarray, leader: np.ndarray, counts: np.ndarray,
+                    min_percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest differences of a set from its leader, as ``(few, many)``.
+
+    Let ``a`` not be linked with the leader and ``x`` be any other set.  Both
+    differ from each other in ``|da| + |dx| - 2 * shared`` elements, and ``a``
+    alone differs from the leader in too many.  So a link needs more than about
+    half of ``dx`` to be shared, and one of the ``few`` of ``x`` is among the
+    ``many`` of ``a``.
+    """
+    found = np.setxor1d(own, leader, assume_unique=True)
+    found = found[np.lexsort((found, counts[(found % np.uint64(len(counts))).astype(np.int64)]))]
+    n, more, over, under = len(found), len(own) - len(leader), 100 + min_percent, 100 - min_percent
+    shared = (over * n - under * more) // (2 * over) + 1
+    least = max(1, -(-(min_percent * (n + 1) - under * len(own)) // (2 * min_percent)))
+    return found[:n - shared + 1], found[:n - least + 1]
+
+
+def index_documents(docs: DataFrame, counts: np.ndarray, size: int, min_percent: int) -> DataFrame:
     """``doc_id, n_shingles, class, typical, parity, keys``: ``class`` is equal for
     equal sets, and ``typical`` (0 to 8191) is higher the more of a set is found elsewhere."""
-    counts = count_sketch(docs, size)
     frequent = max(FREQUENT, 4 * int(counts.mean()))
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
@@ -145,6 +167,18 @@ def overlap_test(min_percent: int) -> Callable[[Column, Column], Column]:
     return alike
 
 
+def differences_from(counts: np.ndarray, min_percent: int, docs: DataFrame) -> Callable[..., Column]:
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
+
+    @F.pandas_udf("few array<long>, many array<long>")
+    def keys(own: pd.Series, leader: pd.Series) -> pd.DataFrame:
+        rows = [difference_keys(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), shared.value, min_percent)
+                for a, b in zip(own, leader)]
+        return pd.DataFrame({"few": [few.view(np.int64) for few, _ in rows], "many": [many.view(np.int64) for _, many in rows]})
+
+    return keys
+
+
 def sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """``number, shingles`` of the wanted ``doc_id, number`` documents."""
     @F.pandas_udf("binary")
@@ -164,7 +198,8 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int
     id with another text may link through either text.  Rows without an id get
     the smallest id of the same text's group, if it has one.  Other columns are ignored.
     """
-    indexed = index_documents(docs, size, min_percent).checkpoint()
+    counts = count_sketch(docs, size)
+    indexed = index_documents(docs, counts, size, min_percent).checkpoint()
     classes = indexed.filter("n_shingles > 0").groupBy("class").agg(
         F.min("doc_id").alias("id"), F.first(F.struct("n_shingles", "typical", "parity", "keys")).alias("one")).select(
         "class", "id", F.monotonically_increasing_id().alias("number"), "one.*").checkpoint()
@@ -174,17 +209,17 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int
     seat = F.shiftleft("typical", NUMBER_BITS).bitwiseOR(F.col("number"))
     number = (1 << NUMBER_BITS) - 1
     postings = classes.dropna(subset="id").select(F.explode("keys").alias("key"), seat.alias("seat"))
-    leaders = postings.groupBy("key").agg(F.max("seat").alias("top"))
+    leaders = postings.groupBy("key").agg(F.max("seat").alias("top"), (F.count("*") > CROWDED).alias("crowded"))
     postings = postings.join(leaders, "key").filter("seat != top").select(
-        "key", F.col("seat").bitwiseAND(F.lit(number)).alias("a"), F.col("top").bitwiseAND(F.lit(number)).alias("b")
+        "key", F.col("seat").bitwiseAND(F.lit(number)).alias("a"), F.col("top").bitwiseAND(F.lit(number)).alias("b"), "crowded"
     ).checkpoint()
     possible, alike = may_overlap(min_percent), overlap_test(min_percent)
 
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*[F.col(c).alias(name if c == "number" else f"{name}_{c}") for c in rows.columns])
+
     def linked(pairs: DataFrame) -> DataFrame:
         """The ``(a, b)`` pairs that reach the overlap."""
-        def side(rows: DataFrame, name: str) -> DataFrame:
-            return rows.select(*[F.col(c).alias(name if c == "number" else f"{name}_{c}") for c in rows.columns])
-
         sized, parity = traits.drop("parity"), traits.select("number", "parity")
         of_size = pairs.distinct().join(side(sized, "a"), "a").join(side(sized, "b"), "b").filter(
             F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * min_percent)
@@ -203,11 +238,24 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int
         return rows.join(found, vertex, "left").withColumn(name, F.coalesce(name, vertex))
 
     # The leader itself is not among them: it has been compared with all classes of its key.
-    placed = with_component(with_component(postings, "a", "own"), "b", "main").select("key", "a", "own", "main")
-    apart = placed.filter("own != main")
-    others = placed.select("key", F.col("a").alias("b"), F.col("own").alias("b_own"))
-    rest = apart.join(others, "key").filter(
-        (F.col("own") != F.col("b_own")) & ((F.col("a") < F.col("b")) | (F.col("b_own") == F.col("main"))))
+    placed = with_component(with_component(postings, "a", "own"), "b", "main")
+    sparse = placed.filter(~F.col("crowded")).select("key", "a", "own", "main")
+    members = placed.filter("crowded").select("a", "b", "own", (F.col("own") != F.col("main")).alias("apart")).distinct()
+    # A leader with which all are connected has nothing left to find.
+    members = members.join(members.filter("apart").select("b").distinct(), "b", "left_semi").checkpoint()
+    wanted = members.select(F.col("a").alias("number")).union(members.select("b")).distinct()
+    sets = sets_of(docs, traits.join(wanted, "number").select(F.col("id").alias("doc_id"), "number").checkpoint(), size)
+    differences = members.join(side(sets, "a"), "a").join(side(sets, "b"), "b").select(
+        "a", "b", "own", "apart", differences_from(counts, min_percent, docs)("a_shingles", "b_shingles").alias("keys")
+    ).checkpoint()
+    many = differences.filter("apart").select(F.explode("keys.many").alias("key"), "b", "a", "own")
+    few = differences.select(F.explode("keys.few").alias("key"), "b", F.col("a").alias("x"), F.col("own").alias("x_own"))
+    crowded = many.join(few, ["b", "key"]).filter("own != x_own").select("a", F.col("x").alias("b"))
+
+    others = sparse.select("key", F.col("a").alias("b"), F.col("own").alias("b_own"))
+    rest = sparse.filter("own != main").join(others, "key").filter(
+        (F.col("own") != F.col("b_own")) & ((F.col("a") < F.col("b")) | (F.col("b_own") == F.col("main")))
+    ).select("a", "b").unionByName(crowded)
     second = linked(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
     groups = connected_components(first.unionByName(second)).withColumnRenamed("vertex", "number")
     placed = traits.join(groups, "number", "left").select("number", "id", F.coalesce("component", "number").alias("component"))

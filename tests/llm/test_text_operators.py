@@ -70,15 +70,35 @@ def shingles(text):
     return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)} if n else set()
 
 
-def test_near_groups(docs, rows):
+def linked_groups(rows):
+    """Set size and smallest linked id of every text, from all pairs."""
     sets, label = {i: shingles(t) for i, t in rows}, {i: i for i, _ in rows}
+    links = [(a, b) for a, x in sets.items() for b, y in sets.items() if x and 100 * len(x & y) >= 90 * len(x | y)]
     for _ in rows:
-        for a, x in sets.items():
-            for b, y in sets.items():
-                if x and 100 * len(x & y) >= 90 * len(x | y):
-                    label[a] = label[b] = min(label[a], label[b])
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    return {i: (len(sets[i]), label[i]) for i in sets}
+
+
+def test_near_groups(docs, rows):
     found = near_dedup.similar_groups(docs).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), label[i]) for i in sets}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == linked_groups(rows)
+
+
+def test_near_groups_among_many_variants_of_one_text(spark):
+    """Made-up variants with one to nine changed words, some of them variants of variants."""
+    chance = random.Random(5)
+    texts = [[f"word{i}" for i in range(150)]]
+    for _ in range(160):
+        copy = list(texts[0] if chance.random() < 0.7 else chance.choice(texts))
+        for at in chance.sample(range(150), chance.choice([1, 1, 2, 3, 5, 9])):
+            copy[at] = f"new{chance.randrange(10**6)}"
+        texts.append(copy)
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts[1:])]
+    wanted = linked_groups(rows)
+    assert 5 < len({group for _, group in wanted.values()}) < 150
+    found = near_dedup.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == wanted
 
 
 def test_benchmark_windows(spark, docs, rows):
