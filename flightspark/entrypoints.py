@@ -30,6 +30,7 @@ from flightspark.plans import flight_correction as fc
 from flightspark.plans.airport_dimension import build_airport_dimension
 from flightspark.plans.reports import airport_daily_delays as daily_delays
 from flightspark.plans.reports import airport_delay_report, decoded_feed_events, time_texts
+from flightspark.plans.timeliness import delay_outlook, most_delayed_airports, time_contradictions
 from flightspark.schemas import CLOCKS, RAW_FLIGHT_FIELDS
 from flightspark.session import use_utc
 from flightspark.sources.airports import airport_csv_scan as split_lines
@@ -37,7 +38,7 @@ from flightspark.sources.flights import flight_json_scan as typed_documents
 from flightspark.sources.flights import flight_table_scan as scan_flights
 from flightspark.tables import read_table
 
-DEFAULT_SAMPLE_RATE = 0.001
+SPOT_CHECK_RATE = 0.001
 DEFAULT_RANGE = ("2015-05-01 00:00:00", "2015-05-04 00:00:00")
 
 
@@ -111,10 +112,14 @@ def flight_table_scan(spark: SparkSession, root: str) -> DataFrame:
     return scan_flights(_flights(spark, root))
 
 
-def flight_sample(spark: SparkSession, root: str, rate: float | None = DEFAULT_SAMPLE_RATE) -> DataFrame:
+def flight_sample(spark: SparkSession, root: str, rate: float | None = None) -> DataFrame:
     """A Bernoulli sample of the scanned flights; no rate keeps every row."""
-    scanned = scan_flights(_flights(spark, root))
-    return fc.sample_flights(scanned, rate)
+    return fc.sample_flights(scan_flights(_flights(spark, root)), rate)
+
+
+def flight_spot_check(spark: SparkSession, root: str) -> DataFrame:
+    """About one flight in a thousand, to try a correction on before a full run."""
+    return flight_sample(spark, root, SPOT_CHECK_RATE)
 
 
 def normalize_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -147,6 +152,12 @@ def flight_json_load_rejects(spark: SparkSession, root: str) -> DataFrame:
     return bad
 
 
+def flight_json_reject_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """How many flight JSON documents the load leaves out for each reason."""
+    reason = F.substring_index("reason", ":", 1).alias("reason")
+    return flight_json_load_rejects(spark, root).groupBy(reason).agg(F.count("*").alias("documents"))
+
+
 def flight_airport_join(spark: SparkSession, root: str) -> DataFrame:
     """Scanned flights whose airports are both known, with both zones."""
     lookups = _lookups(spark, root)
@@ -226,11 +237,9 @@ def standard_utc_offset(spark: SparkSession, root: str) -> DataFrame:
 def overnight_rollover(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (time, departure) pairs before rollover and the repaired time."""
     times = fc.times_before_rollover(_flights(spark, root), _lookups(spark, root))
-    pairs = None
-    for field in ("wheels_off", "crs_arr_time", "arr_time", "wheels_on"):
-        part = times.select(F.col(field).alias("t"), F.col("dep_time").alias("dep"))
-        pairs = part if pairs is None else pairs.unionByName(part)
-    return pairs.distinct().select("t", "dep", roll_past(F.col("t"), F.col("dep")).alias("rolled"))
+    later = F.explode(F.array("wheels_off", "crs_arr_time", "arr_time", "wheels_on"))
+    pairs = times.select(later.alias("t"), F.col("dep_time").alias("dep")).distinct()
+    return pairs.select("t", "dep", roll_past(F.col("t"), F.col("dep")).alias("rolled"))
 
 
 def valid_hhmm_clocks(spark: SparkSession, root: str) -> DataFrame:
@@ -317,6 +326,21 @@ def airport_delay_report_job(spark: SparkSession, root: str) -> DataFrame:
     return airport_delay_report(stored_flight_events(spark, root))
 
 
+def airport_delay_top_k(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` airports with the highest mean departure delay of each UTC day."""
+    return most_delayed_airports(_corrected(spark, root), k)
+
+
+def flight_time_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Corrected flights whose times contradict their reported delays and taxi times."""
+    return time_contradictions(_corrected(spark, root))
+
+
+def flight_delay_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """How late flights ran at both airports in the hour before each departure."""
+    return delay_outlook(_corrected(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # Feed messages
 

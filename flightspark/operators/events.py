@@ -120,12 +120,13 @@ def range_extract(events: DataFrame, start: str, end: str) -> DataFrame:
 def number_in_time_order(extract: DataFrame) -> DataFrame:
     """The extract with ``seq``, its 1-based position in ascending ``notify_time``.
 
-    A range-partitioned sort gives the total order; each sorted partition is
+    A range-partitioned sort gives the total order, and a hash as second key
+    lets a busy minute spread over several partitions; each sorted partition is
     counted, the counts are turned into starting offsets (one small row per
     partition) and each row adds its position within the partition.  No step
     brings the rows into one task.
     """
-    ordered = extract.repartitionByRange("notify_time").sortWithinPartitions("notify_time").select(
+    ordered = extract.repartitionByRange("notify_time", F.xxhash64("event_data")).sortWithinPartitions("notify_time").select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mid"),

@@ -16,11 +16,12 @@ def decoded_feed_events(messages: DataFrame) -> DataFrame:
 
     Carries ``message_id`` and ``event_ts``, the event-time attribute read as
     an instant; messages without a readable attribute have no event time and
-    are left out.
+    are left out.  Repeated deliveries are dropped after decoding, so that only
+    the columns a report uses are shuffled and not the bodies.
     """
-    msgs = feeds.one_per_message(feeds.subscribed(messages))
-    decoded = feeds.decode_messages(msgs, keep=["message_id", "event_ts"])
-    return feeds.with_event_time(decoded).filter(F.col("event_ts").isNotNull())
+    decoded = feeds.decode_messages(feeds.subscribed(messages), keep=["message_id", "event_ts"])
+    timed = feeds.with_event_time(decoded).filter(F.col("event_ts").isNotNull())
+    return feeds.one_per_message(timed)
 
 
 def airport_delay_report(stored_events: DataFrame, by_panes: bool = False) -> DataFrame:
