@@ -5,7 +5,8 @@ them in any common order.  Shingles are ordered from rare to frequent by a
 sketch of their document counts, and each document is indexed under the rare
 shingles of that prefix one by one and under its frequent ones in pairs, from
 a prefix that is one longer; so a passage that many documents share makes no
-candidates by itself.
+candidates by itself.  A key comes with the number of shingles from there on:
+two documents are compared only where enough are left in both to link them.
 
 Documents with equal shingle sets are one class and are compared once.  The
 classes of an index key are first compared with the most typical one among
@@ -82,16 +83,21 @@ def count_sketch(docs: DataFrame, size: int, cells: int = SKETCH_CELLS) -> np.nd
     return np.minimum(summed_counts(docs.select("text"), add, cells), np.iinfo(np.int32).max).astype(np.int32)
 
 
-def index_keys(shingles: np.ndarray, counts: np.ndarray, frequent: int, min_percent: int) -> np.ndarray:
-    """Keys that two sets with at least ``min_percent`` overlap have in common."""
+def index_keys(shingles: np.ndarray, counts: np.ndarray, frequent: int, min_percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys that two sets with at least ``min_percent`` overlap have in common.
+
+    With each key comes its reach: the number of elements from its first
+    shingle to the end of the order.
+    """
     n = len(shingles)
     prefix = n - -(-min_percent * n // 100) + 1
     order = np.lexsort((shingles, counts))[:prefix + 1]
     rare = counts[order] < frequent
-    common = shingles[order[~rare]]
+    common, places = shingles[order[~rare]], np.flatnonzero(~rare)
     first, second = np.triu_indices(len(common), 1)
-    single = shingles[order[:prefix][rare[:prefix]]]
-    return np.concatenate([single, _mixed(common[first] * np.uint64(3) + _mixed(common[second]))])
+    single = np.flatnonzero(rare[:prefix])
+    keys = np.concatenate([shingles[order[single]], _mixed(common[first] * np.uint64(3) + _mixed(common[second]))])
+    return keys, (n - np.concatenate([single, places[first]])).astype(np.int32)
 
 
 def difference_keys(own: np.ndarray, leader: np.ndarray, counts: np.ndarray,
@@ -113,7 +119,7 @@ def difference_keys(own: np.ndarray, leader: np.ndarray, counts: np.ndarray,
 
 
 def index_documents(docs: DataFrame, counts: np.ndarray, size: int, min_percent: int) -> DataFrame:
-    """``doc_id, n_shingles, class, typical, parity, keys``: ``class`` is equal for
+    """``doc_id, n_shingles, class, typical, parity, keys, reach``: ``class`` is equal for
     equal sets, and ``typical`` (0 to 8191) is higher the more of a set is found elsewhere."""
     frequent = max(FREQUENT, 4 * int(counts.mean()))
     shared = docs.sparkSession.sparkContext.broadcast(counts)
@@ -125,16 +131,26 @@ def index_documents(docs: DataFrame, counts: np.ndarray, size: int, min_percent:
                 found = shingle_set(text, size)
                 own = shared.value[(found % np.uint64(SKETCH_CELLS)).astype(np.int64)]
                 parity = np.bincount((found >> np.uint64(40)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1
+                keys, reach = index_keys(found, own, frequent, min_percent)
                 rows.append((
                     len(found), xxhash.xxh3_128_digest(found.tobytes()),
                     min(8191, int(400 * np.log1p(own).mean())) if len(own) else 0, np.packbits(parity.astype(np.uint8)).tobytes(),
-                    index_keys(found, own, frequent, min_percent).view(np.int64)))
-            out = pd.DataFrame(rows, columns=["n_shingles", "class", "typical", "parity", "keys"])
+                    keys.view(np.int64), reach))
+            out = pd.DataFrame(rows, columns=["n_shingles", "class", "typical", "parity", "keys", "reach"])
             yield pd.concat([batch[["doc_id"]].reset_index(drop=True), out], axis=1)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(
-        index, f"doc_id {id_type}, n_shingles long, class binary, typical long, parity binary, keys array<long>")
+        index, f"doc_id {id_type}, n_shingles long, class binary, typical long, parity binary, keys array<long>, reach array<int>")
+
+
+def may_start_here(min_percent: int) -> Column:
+    """False only for pairs ``a, b`` whose first common shingle cannot be that of their key.
+
+    All they share then lies within the shorter reach, which must hold the
+    least overlap that links.  Linked pairs pass under their first common key.
+    """
+    return F.least("a_reach", "b_reach") * (100 + min_percent) >= (F.col("a_n") + F.col("b_n")) * min_percent
 
 
 def may_overlap(min_percent: int) -> Callable[..., Column]:
@@ -201,18 +217,21 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int
     counts = count_sketch(docs, size)
     indexed = index_documents(docs, counts, size, min_percent).checkpoint()
     classes = indexed.filter("n_shingles > 0").groupBy("class").agg(
-        F.min("doc_id").alias("id"), F.first(F.struct("n_shingles", "typical", "parity", "keys")).alias("one")).select(
+        F.min("doc_id").alias("id"), F.first(F.struct("n_shingles", "typical", "parity", "keys", "reach")).alias("one")).select(
         "class", "id", F.monotonically_increasing_id().alias("number"), "one.*").checkpoint()
     traits = classes.select("number", "id", F.col("n_shingles").alias("n"), "parity")
 
     # A class in the index is one number, so that the many short rows stay short.
     seat = F.shiftleft("typical", NUMBER_BITS).bitwiseOR(F.col("number"))
     number = (1 << NUMBER_BITS) - 1
-    postings = classes.dropna(subset="id").select(F.explode("keys").alias("key"), seat.alias("seat"))
-    leaders = postings.groupBy("key").agg(F.max("seat").alias("top"), (F.count("*") > CROWDED).alias("crowded"))
+    postings = classes.dropna(subset="id").select(
+        seat.alias("seat"), F.col("n_shingles").alias("a_n"), F.inline(F.arrays_zip("keys", "reach")).alias("key", "a_reach"))
+    leaders = postings.groupBy("key").agg(
+        F.max("seat").alias("top"), F.max_by("a_n", "seat").alias("b_n"), F.max_by("a_reach", "seat").alias("b_reach"),
+        (F.count("*") > CROWDED).alias("crowded"))
     postings = postings.join(leaders, "key").filter("seat != top").select(
-        "key", F.col("seat").bitwiseAND(F.lit(number)).alias("a"), F.col("top").bitwiseAND(F.lit(number)).alias("b"), "crowded"
-    ).checkpoint()
+        "key", F.col("seat").bitwiseAND(F.lit(number)).alias("a"), F.col("top").bitwiseAND(F.lit(number)).alias("b"), "crowded",
+        "a_n", "a_reach", may_start_here(min_percent).alias("near_leader")).checkpoint()
     possible, alike = may_overlap(min_percent), overlap_test(min_percent)
 
     def side(rows: DataFrame, name: str) -> DataFrame:
@@ -230,7 +249,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int
         return near.select("a", "b").join(side(sets, "a"), "a").join(side(sets, "b"), "b").filter(
             alike("a_shingles", "b_shingles")).select("a", "b").distinct().checkpoint()
 
-    first = linked(postings.select("a", "b"))
+    first = linked(postings.filter("near_leader").select("a", "b"))
     joined = connected_components(first).checkpoint()
 
     def with_component(rows: DataFrame, vertex: str, name: str) -> DataFrame:
@@ -239,7 +258,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int
 
     # The leader itself is not among them: it has been compared with all classes of its key.
     placed = with_component(with_component(postings, "a", "own"), "b", "main")
-    sparse = placed.filter(~F.col("crowded")).select("key", "a", "own", "main")
+    sparse = placed.filter(~F.col("crowded")).select("key", "a", "own", "main", "a_n", "a_reach")
     members = placed.filter("crowded").select("a", "b", "own", (F.col("own") != F.col("main")).alias("apart")).distinct()
     # A leader with which all are connected has nothing left to find.
     members = members.join(members.filter("apart").select("b").distinct(), "b", "left_semi").checkpoint()
@@ -252,9 +271,10 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int
     few = differences.select(F.explode("keys.few").alias("key"), "b", F.col("a").alias("x"), F.col("own").alias("x_own"))
     crowded = many.join(few, ["b", "key"]).filter("own != x_own").select("a", F.col("x").alias("b"))
 
-    others = sparse.select("key", F.col("a").alias("b"), F.col("own").alias("b_own"))
+    others = sparse.select("key", F.col("a").alias("b"), F.col("own").alias("b_own"),
+                           F.col("a_n").alias("b_n"), F.col("a_reach").alias("b_reach"))
     rest = sparse.filter("own != main").join(others, "key").filter(
-        (F.col("own") != F.col("b_own")) & ((F.col("a") < F.col("b")) | (F.col("b_own") == F.col("main")))
+        may_start_here(min_percent) & (F.col("own") != F.col("b_own")) & ((F.col("a") < F.col("b")) | (F.col("b_own") == F.col("main")))
     ).select("a", "b").unionByName(crowded)
     second = linked(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
     groups = connected_components(first.unionByName(second)).withColumnRenamed("vertex", "number")

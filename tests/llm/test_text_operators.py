@@ -4,6 +4,7 @@ import collections
 import random
 import re
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -101,6 +102,24 @@ def test_near_groups_among_many_variants_of_one_text(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == wanted
 
 
+@pytest.mark.parametrize("frequent", [0, 3, 100])
+def test_linked_sets_share_a_key_with_enough_left_in_both(frequent):
+    """Made-up sets just above the least overlap, with many equal counts."""
+    draw, linked = np.random.default_rng(frequent), 0
+    for n in [9, 10, 11, 19, 20, 57, 200] * 20:
+        drop, add = draw.integers(0, n // 18 + 2, 2)
+        left = np.unique(draw.integers(0, 1 << 60, n, dtype=np.uint64))
+        right = np.unique(np.append(draw.permutation(left)[drop:], draw.integers(0, 1 << 60, add, dtype=np.uint64)))
+        shared = len(np.intersect1d(left, right))
+        if np.array_equal(left, right) or 100 * shared < 90 * (len(left) + len(right) - shared):
+            continue
+        linked += 1
+        one, other = (dict(zip(*near_dedup.index_keys(s, (s % np.uint64(6)).astype(np.int32), frequent, 90)))
+                      for s in (left, right))
+        assert any(190 * min(one[k], other[k]) >= 90 * (len(left) + len(right)) for k in one.keys() & other.keys())
+    assert linked > 20
+
+
 def test_benchmark_windows(spark, docs, rows):
     items = [(1, rows[10][1][:200]), (2, "two WORDS"), (3, None), (4, "..."), (5, "One"), (5, "One")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
