@@ -16,6 +16,10 @@ from flightspark.tables import read_table
 # Documents that score at least this are toxic.
 TOXIC_FROM = 0.3
 
+# Near copies share at least this percentage of their shingles of so many words.
+NEAR_COPY_WORDS = 5
+NEAR_COPY_PERCENT = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the classifier, learnt from all labels, finds toxic."""
@@ -30,7 +34,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return near_dedup.drop_near_duplicates(docs)
+    return near_dedup.drop_near_duplicates(docs, NEAR_COPY_WORDS, NEAR_COPY_PERCENT)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

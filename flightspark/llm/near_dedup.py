@@ -286,8 +286,8 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """The document with the smallest id of each group, all columns kept."""
-    groups = similar_groups(docs)
+    groups = similar_groups(docs, size, min_percent)
     kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
     return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")

@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from flightspark.llm import bpe, decontaminate, exact_dedup, lm_scoring, near_dedup, quality, toxicity
 
 SCHEMA = "doc_id long, text string, keep_id long, key string, n int"
@@ -65,16 +66,16 @@ def test_directory_splits_only_full_buckets():
     assert exact_dedup.split_directory({}, 2, 4) == [0, 0, 0, 0]
 
 
-def shingles(text):
+def shingles(text, size=3):
     words = (text or "").encode().lower().split()
-    n = min(3, len(words))
+    n = min(size, len(words))
     return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)} if n else set()
 
 
-def linked_groups(rows):
+def linked_groups(rows, size=3, percent=90):
     """Set size and smallest linked id of every text, from all pairs."""
-    sets, label = {i: shingles(t) for i, t in rows}, {i: i for i, _ in rows}
-    links = [(a, b) for a, x in sets.items() for b, y in sets.items() if x and 100 * len(x & y) >= 90 * len(x | y)]
+    sets, label = {i: shingles(t, size) for i, t in rows}, {i: i for i, _ in rows}
+    links = [(a, b) for a, x in sets.items() for b, y in sets.items() if x and 100 * len(x & y) >= percent * len(x | y)]
     for _ in rows:
         for a, b in links:
             label[a] = label[b] = min(label[a], label[b])
@@ -86,7 +87,19 @@ def test_near_groups(docs, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == linked_groups(rows)
 
 
-def test_near_groups_among_many_variants_of_one_text(spark):
+def test_pipeline_drops_copies_with_some_text_added(spark):
+    """Made-up texts: the second adds 15 % to the first, the third 40 %."""
+    words = [f"word{i}" for i in range(140)]
+    rows = [(i, " ".join(words[:n])) for i, n in enumerate((100, 115, 140))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in near_dedup.drop_near_duplicates(docs).collect()} == {0, 1, 2}
+    # The third is a near copy of the second (111 of 136 shingles), so one text stays of the chain.
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {0}
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs.filter("doc_id != 1"), "").collect()} == {0, 2}
+
+
+@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
+def test_near_groups_among_many_variants_of_one_text(spark, size, percent):
     """Made-up variants with one to nine changed words, some of them variants of variants."""
     chance = random.Random(5)
     texts = [[f"word{i}" for i in range(150)]]
@@ -96,9 +109,9 @@ def test_near_groups_among_many_variants_of_one_text(spark):
             copy[at] = f"new{chance.randrange(10**6)}"
         texts.append(copy)
     rows = [(i, " ".join(words)) for i, words in enumerate(texts[1:])]
-    wanted = linked_groups(rows)
+    wanted = linked_groups(rows, size, percent)
     assert 5 < len({group for _, group in wanted.values()}) < 150
-    found = near_dedup.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = near_dedup.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), size, percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == wanted
 
 
