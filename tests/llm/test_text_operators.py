@@ -174,6 +174,29 @@ def test_scores_follow_the_target_corpus(spark, docs):
     assert scores[100] < scores[101] and scores[0] == scores[1] == 0
 
 
+@pytest.mark.parametrize("block_words", [7, 10**6])
+def test_losses_follow_from_exact_counts(spark, block_words):
+    """Made-up texts with more distinct pairs than a small table of counts could tell apart."""
+    chance = random.Random(2)
+    texts = [None, "", "one", *(" ".join(f"w{int(chance.paretovariate(0.3)) % 10**6}" for _ in range(n)) for n in (5, 40, 3000, 90000))]
+    rows, good = list(enumerate(texts)), [texts[4], texts[5], "words of the target only"]
+    counts = []
+    for corpus in (texts, good):
+        words = [["<start>", *(t or "").lower().split()] for t in corpus]
+        counts.append((collections.Counter(w for t in words if len(t) > 1 for w in t),
+                       collections.Counter(p for t in words for p in zip(t, t[1:])), sum(len(t) - 1 for t in words)))
+    vocabulary = len((counts[0][0].keys() | counts[1][0].keys()) - {"<start>"})
+    docs, target = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(t,) for t in good], "text string")
+    found = {r.doc_id: r for r in lm_scoring.cross_entropy_difference(docs, target, block_words).collect()}
+    assert found.keys() == dict(rows).keys()
+    for i, text in rows:
+        words = ["<start>", *(text or "").lower().split()]
+        want = [sum(-np.log(0.6 * pairs[a, b] / max(single[a], 1) + 0.4 * (single[b] + 1) / (total + vocabulary))
+                    for a, b in zip(words, words[1:])) / max(len(words) - 1, 1) for single, pairs, total in counts]
+        assert found[i].n_words == len(words) - 1
+        assert (found[i].background_loss, found[i].target_loss) == pytest.approx(want)
+
+
 def test_quality_of_empty_and_labelled_tables(spark, docs):
     sites = docs.select("doc_id", "text", F.lit(None).cast("string").alias("host"), F.lit("en").alias("section"))
     none = spark.createDataFrame([], "doc_id long, quality int")
@@ -185,3 +208,4 @@ def test_empty_tables(docs):
     empty = docs.limit(0)
     assert exact_dedup.duplicate_groups(empty).count() == 0
     assert near_dedup.similar_groups(empty).count() == 0
+    assert lm_scoring.cross_entropy_difference(empty, empty).count() == 0
