@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightspark.llm.storage import broadcast_if_small
+
 # Labelled documents that count as much as a prior.
 PRIOR_WEIGHT = 20.0
 # How far the site's log odds count beside the document's own.
@@ -42,22 +44,27 @@ def with_traits(docs: DataFrame) -> DataFrame:
     )
 
 
-def site_evidence(labelled: DataFrame) -> DataFrame:
-    """``host, section, site_logit``: shrunk log odds of a good document, less the global ones."""
+def site_evidence(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``host, section, section_logit`` and ``host, host_logit``: shrunk log odds of a good document, less the global ones."""
     sections = labelled.groupBy("host", "section").agg(F.sum("good").alias("good"), F.count("*").alias("n")).checkpoint()
     total = sections.agg((F.sum("good") + 1) / (F.sum("n") + 2)).first()[0] or 0.5
+
+    def logit(rate: Column) -> Column:
+        return F.log(rate / (1 - rate)) - F.log(F.lit(total / (1 - total)))
+
     host_rate = (F.sum("good") + PRIOR_WEIGHT * total) / (F.sum("n") + PRIOR_WEIGHT)
     hosts = sections.groupBy("host").agg(host_rate.alias("host_rate"))
     rate = (F.col("good") + PRIOR_WEIGHT * F.col("host_rate")) / (F.col("n") + PRIOR_WEIGHT)
-    logit = F.log(rate / (1 - rate)) - F.log(F.lit(total / (1 - total)))
-    return sections.join(hosts, "host").select("host", "section", logit.alias("site_logit"))
+    return (sections.join(hosts, "host").select("host", "section", logit(rate).alias("section_logit")),
+            hosts.select("host", logit(F.col("host_rate")).alias("host_logit")))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, text_score, site_logit, score, keep`` of every document.
 
     ``docs`` has ``doc_id, text, host, section`` and ``labels`` has ``doc_id``
-    and ``quality`` (1 for good).  Unlabelled sites and null hosts add nothing.
+    and ``quality`` (1 for good).  A section without labels, or a null one, is
+    judged by its host; unlabelled and null hosts add nothing.
     Labels of one class only, or none, leave the text score at their share.
     """
     good = labels.select("doc_id", F.col("quality").cast("double").alias("good")).dropna().dropDuplicates(["doc_id"])
@@ -73,5 +80,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
             "text_score", F.least(F.greatest(vector_to_array("probability")[1], F.lit(1e-6)), F.lit(1 - 1e-6)))
     own = F.log(F.col("text_score") / (1 - F.col("text_score")))
     both = 1 / (1 + F.exp(-(own + SITE_WEIGHT * F.coalesce("site_logit", F.lit(0.0)))))
-    return scored.join(site_evidence(labelled), ["host", "section"], "left").select(
+    sections, hosts = site_evidence(labelled)
+    placed = scored.join(broadcast_if_small(sections), ["host", "section"], "left").join(broadcast_if_small(hosts), "host", "left")
+    return placed.withColumn("site_logit", F.coalesce("section_logit", "host_logit")).select(
         "doc_id", "text_score", "site_logit", both.alias("score"), (both >= KEEP_FROM).alias("keep"))

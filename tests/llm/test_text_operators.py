@@ -204,6 +204,17 @@ def test_quality_of_empty_and_labelled_tables(spark, docs):
     assert quality.quality_scores(sites.limit(0), none).count() == 0
 
 
+def test_sections_without_labels_are_judged_by_their_host(spark):
+    rows = [(i, "some text", "good.org" if i % 2 else "bad.org", "en") for i in range(100)]
+    rows += [(100, "some text", "good.org", "fr"), (101, "some text", "good.org", None), (102, "some text", "bad.org", "fr"),
+             (103, "some text", "new.org", "en"), (104, "some text", None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, host string, section string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, quality int")
+    found = {r.doc_id: r.site_logit for r in quality.quality_scores(docs, labels).collect()}
+    assert len(found) == len(rows) and found[103] is found[104] is None
+    assert found[1] > found[100] == found[101] > 0 > found[102] > found[0]
+
+
 def test_empty_tables(docs):
     empty = docs.limit(0)
     assert exact_dedup.duplicate_groups(empty).count() == 0
