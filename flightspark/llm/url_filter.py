@@ -10,7 +10,9 @@ lower bound of its posterior is above the accepted rate.
 from __future__ import annotations
 
 from functools import reduce
+from pathlib import Path
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +64,40 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
                         ((letters < LEAST_LETTERS) | (words < LEAST_WORDS)).cast("int").alias("bad"))
 
 
+def read_suffixes() -> frozenset[str]:
+    """The rules of several labels of the public suffix list, in Unicode and as they stand in encoded hosts."""
+    lines = Path(__file__).with_name("public_suffixes.txt").read_text(encoding="utf-8").splitlines()
+    rules = {line for line in lines if line and not line.startswith("//")}
+    return frozenset(rules | {rule.encode("idna").decode() for rule in rules if not rule.isascii()})
+
+
+def suffix_labels(labels: list[str], rules: frozenset[str]) -> int:
+    """How many of a host's last labels are its public suffix: by an exception, else by the longest rule, else one."""
+    for size in range(len(labels), 1, -1):
+        name = ".".join(labels[-size:])
+        if f"!{name}" in rules:
+            return size - 1
+        if name in rules or ".".join(["*", *labels[1 - size:]]) in rules:
+            return size
+    return 1
+
+
+def with_domain(hosts: DataFrame) -> DataFrame:
+    """Adds the public ``suffix`` of each host and its registered ``domain``, which has one label more."""
+    rules = hosts.sparkSession.sparkContext.broadcast(read_suffixes())
+
+    @F.pandas_udf("suffix string, domain string")
+    def ends(names: pd.Series) -> pd.DataFrame:
+        rows = []
+        for name in names:
+            labels = name.split(".")
+            size = suffix_labels(labels, rules.value)
+            rows.append((".".join(labels[-size:]), ".".join(labels[-size - 1:])))
+        return pd.DataFrame(rows, columns=["suffix", "domain"], dtype=object)
+
+    return hosts.withColumn("ends", ends("host")).select(*hosts.columns, "ends.suffix", "ends.domain")
+
+
 def _shrunk(level: DataFrame, name: str, parent: Column) -> DataFrame:
     """Adds ``name``, the posterior mean, and ``strength``, the prior's weight in pages.
 
@@ -86,10 +122,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 
     ``outcomes`` has ``host`` and ``bad`` (0 or 1); rows with a null are ignored.
     """
-    parts = F.split("host", r"\.")
     hosts = outcomes.dropna(subset=["host", "bad"]).groupBy("host").agg(F.sum("bad").alias("bad"), F.count("*").alias("n"))
-    hosts = hosts.withColumn("suffix", F.element_at(parts, -1)).withColumn(
-        "domain", F.array_join(F.slice(parts, F.greatest(F.size(parts) - 1, F.lit(1)), 2), ".")).checkpoint()
+    hosts = with_domain(hosts).checkpoint()
     total = hosts.agg((F.sum("bad") + 1) / (F.sum("n") + 2)).first()[0] or 0.5
     counted = [F.sum("bad").alias("bad"), F.sum("n").alias("n")]
     suffixes = _shrunk(hosts.groupBy("suffix").agg(*counted), "suffix_rate", F.lit(total)).select("suffix", "suffix_rate")

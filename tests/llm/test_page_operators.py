@@ -41,6 +41,21 @@ def test_reputation_shrinks_small_hosts(spark):
     assert found["bad.a.org"].lower_bound > 0.5 > found["new.b.org"].lower_bound and found["good.b.org"].bad_rate < 0.2
 
 
+@pytest.mark.parametrize("host, suffix, domain", [
+    ("a.site.co.uk", "co.uk", "site.co.uk"), ("site.co.uk", "co.uk", "site.co.uk"), ("co.uk", "co.uk", "co.uk"),
+    ("a.b.example.com", "com", "example.com"), ("notco.uk", "uk", "notco.uk"), ("localhost", "localhost", "localhost"), ("", "", ""),
+    ("a.b.c.ck", "c.ck", "b.c.ck"), ("a.www.ck", "ck", "www.ck"),
+])
+def test_registered_domains(spark, host, suffix, domain):
+    assert url_filter.with_domain(spark.createDataFrame([(host,)], "host string")).first() == (host, suffix, domain)
+
+
+def test_sites_below_one_suffix_have_their_own_prior(spark):
+    rows = [(f"h{i}.bad.co.uk", 1) for i in range(40)] + [(f"h{i}.good.co.uk", 0) for i in range(40)]
+    found = {r.host: r.bad_rate for r in url_filter.host_reputation(spark.createDataFrame(rows, "host string, bad int")).collect()}
+    assert found["h1.bad.co.uk"] > 0.9 and found["h1.good.co.uk"] < 0.1
+
+
 def test_documents_across_blocks(spark, scratch):
     files = {"a": [1, 2, 0, 0, 3, 4, 5, 6, 7, 0, 8], "b": [0], "c": [], "d": [9, 9, 9, 9]}
     for name, ids in files.items():
