@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightspark.llm import bpe, decontaminate, exact_dedup, html_text, lm_scoring, near_dedup, quality, toxicity, url_filter
-from flightspark.llm.storage import broadcast_if_small
+from flightspark.llm import bpe, decontaminate, exact_dedup, html_text, lm_scoring, near_dedup, quality, toxicity, url_filter, warc
+from flightspark.llm.storage import broadcast_if_small, shared_folder
 from flightspark.tables import read_table
 
 # Scores from here on count as toxic.
@@ -78,3 +78,12 @@ def main_texts(spark: SparkSession, root: str) -> DataFrame:
     model = html_text.train(pages)
     found = pages.select("page_id", "url", html_text.main_text(F.col("html"), model).alias("text"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as its record tells it after the pages were written to web archives and read back."""
+    pages, folder = read_table(spark, root, "pages"), shared_folder(spark, "archives")
+    warc.write_archives(pages, folder)
+    records = warc.read_archives(spark, folder, payloads=False)
+    page, kept = (F.col(name).cast(pages.schema["page_id"].dataType).alias(name) for name in ("page_id", "refers_to"))
+    return records.select(page, "payload_bytes", "payload_digest", "record_type", kept)
