@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightspark.llm import bpe, decontaminate, exact_dedup, html_text, lm_scoring, near_dedup, quality, toxicity, url_filter, warc
+from flightspark.llm import (
+    bpe,
+    collocations,
+    decontaminate,
+    exact_dedup,
+    html_text,
+    lm_scoring,
+    near_dedup,
+    quality,
+    toxicity,
+    url_filter,
+    warc,
+)
 from flightspark.llm.storage import broadcast_if_small, shared_folder
 from flightspark.tables import read_table
 
@@ -87,3 +99,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     records = warc.read_archives(spark, folder, payloads=False)
     page, kept = (F.col(name).cast(pages.schema["page_id"].dataType).alias(name) for name in ("page_id", "refers_to"))
     return records.select(page, "payload_bytes", "payload_digest", "record_type", kept)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words occur together most of the time."""
+    return collocations.collocations(read_table(spark, root, "documents"))
