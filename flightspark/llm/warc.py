@@ -29,6 +29,7 @@ BLOCK_BYTES = 32 << 20
 # Shorter payloads are stored again each time.
 SHARED_FROM = 1000
 HEADER_BYTES = 1 << 16
+MOST_TASKS = 50_000
 
 _VERSION = b"WARC/1."
 _RECORD = re.compile(rb"WARC/1\.[01]\r\n((?:[!-9;-~]+:[^\r\n]*\r\n)+)\r\n")
@@ -170,6 +171,8 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True, block
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc").load(folder).select(
         F.col("path").alias("file"), "length").filter("length > 0")
     blocks = files.select("file", "length", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(block_bytes))).alias("start"))
+    # A fixed number of tasks: rows that name blocks are so short that Spark would put them all into one.
+    tasks = min(max(blocks.count(), 1), MOST_TASKS)
 
     def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -177,7 +180,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True, block
                 found = pd.DataFrame(_Block(file, length, start, block_bytes).links(), columns=["at", "after"])
                 yield found.assign(file=file)[["file", "at", "after"]]
 
-    links = blocks.repartition("file", "start").mapInPandas(follow, "file string, at long, after long").checkpoint()
+    links = blocks.repartition(tasks, "file", "start").mapInPandas(follow, "file string, at long, after long").checkpoint()
     passed = _reachable(links, files.select("file", F.lit(0).cast("long").alias("at"))).join(files, "file").filter("at < length")
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -200,6 +203,6 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True, block
                         found, held = [], 0
                 yield pd.DataFrame(found, columns=range(7))
 
-    return passed.repartition("file", "at").mapInPandas(
+    return passed.repartition(tasks, "file", "at").mapInPandas(
         records, "page_id string, url string, record_type string, refers_to string, payload_bytes long, "
                  "payload_digest string, payload binary")
