@@ -29,7 +29,6 @@ the watermark in force before the message arrived.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +40,7 @@ from flightspark.operators.delays import STAT_COLUMNS, WINDOW_SIZE, WINDOW_SLIDE
 from flightspark.schemas import ARRIVED, DEPARTED, EVENT_SCHEMA, FEED_SCHEMA
 from flightspark.sinks.tables import replace_load, require_table
 from flightspark.session import use_utc
+from flightspark.streaming.loads import setting, start_loads
 
 DEFAULT_DELAY = "10 minutes"
 # How long after reading a message its copies are recognised.
@@ -78,6 +78,14 @@ def _topic_streams(spark: SparkSession, feed_paths: Feeds, max_files: int | None
     }
 
 
+def merged_feeds(spark: SparkSession, feed_paths: Feeds, max_files: int | None = None) -> DataFrame:
+    """The messages of all feeds as one stream, with their ``topic``."""
+    first, *others = _topic_streams(spark, feed_paths, max_files).values()
+    for stream in others:
+        first = first.unionByName(stream)
+    return first
+
+
 def _without_copies(stream: DataFrame, horizon: str) -> DataFrame:
     read = stream.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", horizon)
     return read.dropDuplicatesWithinWatermark(["message_id"]).drop("read_at")
@@ -149,14 +157,7 @@ def streaming_delay_stats(events: DataFrame, size: str = WINDOW_SIZE, slide: str
 
 def _start(df: DataFrame, table: str, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
     require_table(df.sparkSession, table)
-    run = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
-
-    def write(batch: DataFrame, number: int) -> None:
-        replace_load(batch, table, f"{run}-{number:09d}")
-
-    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).queryName(name).foreachBatch(write)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
-    return writer.start()
+    return start_loads(df, lambda batch, load: replace_load(batch, table, load), checkpoint, name, available_now)
 
 
 def start_monitor(
@@ -187,14 +188,8 @@ def start_monitor(
     size it to the stream's rate, not to the batch jobs.
     """
     use_utc(spark)
-    if state_partitions is None:
-        return _start_all(spark, feed_paths, targets, delay, max_files_per_trigger, available_now, queries, size, slide)
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
+    with setting(spark, "spark.sql.shuffle.partitions", state_partitions):
         return _start_all(spark, feed_paths, targets, delay, max_files_per_trigger, available_now, queries, size, slide)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def _start_all(spark, feed_paths, targets, delay, max_files_per_trigger, available_now, queries, size, slide):

@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import os
 import uuid
 
 import pytest
@@ -182,3 +183,14 @@ def test_streams_and_windows_can_be_given(spark, scratch):
     for query in monitor.start_monitor(spark, feeds, targets, queries=("delays",), size="2 hours", slide="1 hour"):
         query.awaitTermination()
     assert [r.num_flights for r in spark.table(targets.delays_table).collect()] == [1, 1]
+
+
+def test_new_checkpoint_at_a_used_path_keeps_all_rows(spark, scratch):
+    targets = make_targets(spark, scratch)
+    for run, origin in enumerate(("AAA", "BBB")):
+        paths = publish(spark, f"{scratch}/{run}", [[("departed", msg(run, "departed", origin, "2015-05-01 12:00:00"))]])
+        monitor.run_monitor(spark, paths, targets, queries=("archive",))
+        if run == 0:
+            # What someone does who starts again from nothing at the same place.
+            os.rename(targets.checkpoint_root, f"{scratch}/set-aside")
+    assert sorted(r.origin for r in spark.table(targets.archive_table).collect()) == ["AAA", "BBB"]
