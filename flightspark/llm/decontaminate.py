@@ -84,7 +84,7 @@ def find_hits(docs: DataFrame, windows: DataFrame, n: int) -> DataFrame:
     for halves of windows; only what is found moves and is put together.
     """
     halves = windows.select(F.explode(F.array("first", "last")).alias("half")).distinct()
-    found = half_runs(docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text"), n).join(
+    found = half_runs(docs.select(_row_key().alias("row_key"), "text"), n).join(
         F.broadcast(halves), "half", "left_semi")
     return whole_runs(found, "row_key", n).join(F.broadcast(windows), ["first", "last"]).select(
         "row_key", "start", F.lit(n).alias("n"), "items")
@@ -109,6 +109,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     word runs that matched.  Null and empty texts have no words and no hits;
     repeated rows each get their own result; other columns are ignored.
     """
+    return _measured(docs, benchmark, window).drop("row_key")
+
+
+def _row_key() -> Column:
+    """Tells rows apart that share an id."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _measured(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     lengths = benchmark.select(F.least(F.size(raw_words(F.col("text"))), F.lit(window)).alias("n")).distinct()
     found = []
     for n in sorted(r.n for r in lengths.filter("n > 0").collect()):  # at most ``window`` lengths
@@ -117,24 +126,24 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
         for block in range(blocks):
             found.append(find_hits(docs, windows.filter(F.pmod("first", F.lit(blocks)) == block), n))
     rows = docs.select(
-        "doc_id", F.xxhash64("doc_id", "text").alias("row_key"),
+        "doc_id", _row_key().alias("row_key"),
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(A_WORD)).cast("long").alias("n_words"),
     )
     no_items, no_spans = F.array().cast("array<string>"), F.array().cast("array<struct<start:int,n:int>>")
     if not found:
-        return rows.select("doc_id", "n_words", F.lit(0).cast("long").alias("n_hit"),
+        return rows.select("row_key", "doc_id", "n_words", F.lit(0).cast("long").alias("n_hit"),
                            no_items.alias("items"), no_spans.alias("spans"))
     hits = reduce(DataFrame.unionByName, found).groupBy("row_key").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
         F.array_sort(F.collect_set(F.struct("start", "n"))).alias("spans"),
     )
     return rows.join(hits, "row_key", "left").select(
-        "doc_id", "n_words", F.coalesce(_covered(F.col("spans")), F.lit(0)).cast("long").alias("n_hit"),
+        "row_key", "doc_id", "n_words", F.coalesce(_covered(F.col("spans")), F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", no_items).alias("items"), F.coalesce("spans", no_spans).alias("spans"),
     )
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents without any benchmark window, all columns kept."""
-    dirty = contamination(docs, benchmark, window).filter("n_hit > 0").select("doc_id")
-    return docs.join(dirty, docs["doc_id"].eqNullSafe(dirty["doc_id"]), "left_anti")
+    dirty = _measured(docs, benchmark, window).filter("n_hit > 0").select("row_key").distinct()
+    return docs.join(dirty, _row_key() == dirty["row_key"], "left_anti")

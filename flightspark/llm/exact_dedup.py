@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightspark.llm.rows import keep_marked
+
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 BUCKET_ENTRIES = 10_000
 MAX_DEPTH = 14
@@ -80,6 +82,6 @@ def duplicate_groups(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> D
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that stay, all columns kept, one row of each text."""
-    kept = duplicate_groups(docs).filter("kept").select(F.col("doc_id").alias("keep_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["keep_id"]), "left_semi")
+    """The documents that stay, all columns kept, one row of each text; also where ids or whole rows repeat."""
+    kept = duplicate_groups(docs).filter("kept").groupBy("doc_id", F.col("digest").alias("mark")).agg(F.count("*").alias("copies"))
+    return keep_marked(docs, kept.checkpoint(), F.unhex(F.sha2(normal_text(F.col("text")), 256)))

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightspark.llm.components import connected_components
+from flightspark.llm.rows import keep_marked
 from flightspark.llm.sketch import summed_counts
 from flightspark.llm.storage import broadcast_if_small
 
@@ -39,9 +40,11 @@ MIN_PERCENT = 90
 SKETCH_CELLS = 1 << 20
 PARITY_BITS = 2048
 
-# A shingle counts as frequent from this many documents, and from four times
-# the mean count of a sketch cell.
+# A shingle counts as frequent from this many documents, from one in so many of
+# them, and from four times the mean count of a sketch cell.  The share makes the
+# index grow in proportion to the documents.
 FREQUENT = 300
+FREQUENT_SHARE = 100
 
 # Keys with more classes than this are searched by differences from their leader.
 CROWDED = 32
@@ -74,6 +77,11 @@ def shingle_set(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(shingles)
 
 
+def text_mark(text: Column) -> Column:
+    """Tells texts apart that share an id."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def count_sketch(docs: DataFrame, size: int, cells: int = SKETCH_CELLS) -> np.ndarray:
     """Documents per cell of hashed shingles: a summary of fixed size over all texts."""
     def add(batch: pd.DataFrame, total: np.ndarray) -> None:
@@ -119,9 +127,10 @@ def difference_keys(own: np.ndarray, leader: np.ndarray, counts: np.ndarray,
 
 
 def index_documents(docs: DataFrame, counts: np.ndarray, size: int, min_percent: int) -> DataFrame:
-    """``doc_id, n_shingles, class, typical, parity, keys, reach``: ``class`` is equal for
-    equal sets, and ``typical`` (0 to 8191) is higher the more of a set is found elsewhere."""
-    frequent = max(FREQUENT, 4 * int(counts.mean()))
+    """``doc_id, mark, n_shingles, class, typical, parity, keys, reach``: ``mark`` hashes the text,
+    ``class`` is equal for equal sets, and ``typical`` (0 to 8191) is higher the more of a set is
+    found elsewhere."""
+    frequent = max(FREQUENT, docs.count() // FREQUENT_SHARE, 4 * int(counts.mean()))
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,11 +146,11 @@ def index_documents(docs: DataFrame, counts: np.ndarray, size: int, min_percent:
                     min(8191, int(400 * np.log1p(own).mean())) if len(own) else 0, np.packbits(parity.astype(np.uint8)).tobytes(),
                     keys.view(np.int64), reach))
             out = pd.DataFrame(rows, columns=["n_shingles", "class", "typical", "parity", "keys", "reach"])
-            yield pd.concat([batch[["doc_id"]].reset_index(drop=True), out], axis=1)
+            yield pd.concat([batch[["doc_id", "mark"]].reset_index(drop=True), out], axis=1)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        index, f"doc_id {id_type}, n_shingles long, class binary, typical long, parity binary, keys array<long>, reach array<int>")
+    return docs.select("doc_id", text_mark(F.col("text")).alias("mark"), "text").mapInPandas(
+        index, f"doc_id {id_type}, mark long, n_shingles long, class binary, typical long, parity binary, keys array<long>, reach array<int>")
 
 
 def may_start_here(min_percent: int) -> Column:
@@ -208,11 +217,12 @@ def sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Every document with its group of linked documents.
 
-    Returns ``doc_id, n_shingles, component_id``: the smallest ``doc_id`` that
+    Returns ``doc_id, n_shingles, component_id, mark, group``: the smallest ``doc_id`` that
     links lead to, itself included.  Null texts and texts without words have
     no shingles and no links.  ``doc_id`` should be unique; rows that repeat an
     id with another text may link through either text.  Rows without an id get
-    the smallest id of the same text's group, if it has one.  Other columns are ignored.
+    the smallest id of the same text's group, if it has one.  ``mark`` hashes the
+    text, and ``group`` numbers the groups (null without shingles).  Other columns are ignored.
     """
     counts = count_sketch(docs, size)
     indexed = index_documents(docs, counts, size, min_percent).checkpoint()
@@ -224,8 +234,12 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int
     # A class in the index is one number, so that the many short rows stay short.
     seat = F.shiftleft("typical", NUMBER_BITS).bitwiseOR(F.col("number"))
     number = (1 << NUMBER_BITS) - 1
-    postings = classes.dropna(subset="id").select(
-        seat.alias("seat"), F.col("n_shingles").alias("a_n"), F.inline(F.arrays_zip("keys", "reach")).alias("key", "a_reach"))
+    named = classes.dropna(subset="id")
+    # Most keys belong to one class; counting the bare keys first keeps the longer rows of those out.
+    shared = named.select(F.explode("keys").alias("key")).groupBy("key").count().filter("count > 1").select("key").checkpoint()
+    postings = named.select(
+        seat.alias("seat"), F.col("n_shingles").alias("a_n"), F.inline(F.arrays_zip("keys", "reach")).alias("key", "a_reach")
+    ).join(shared, "key", "left_semi")
     leaders = postings.groupBy("key").agg(
         F.max("seat").alias("top"), F.max_by("a_n", "seat").alias("b_n"), F.max_by("a_reach", "seat").alias("b_reach"),
         (F.count("*") > CROWDED).alias("crowded"))
@@ -280,14 +294,21 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int
     groups = connected_components(first.unionByName(second)).withColumnRenamed("vertex", "number")
     placed = traits.join(groups, "number", "left").select("number", "id", F.coalesce("component", "number").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = classes.select("class", "number").join(placed.join(smallest, "component"), "number").select("class", "component_id")
-    return indexed.select("doc_id", "n_shingles", "class").join(named, "class", "left").select(
+    named = classes.select("class", "number").join(placed.join(smallest, "component"), "number").select(
+        "class", "component_id", F.col("component").alias("group"))
+    return indexed.select("doc_id", "mark", "n_shingles", "class").join(named, "class", "left").select(
         "doc_id", "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "mark", "group")
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """The document with the smallest id of each group, all columns kept."""
-    groups = similar_groups(docs, size, min_percent)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """One document of each group, that with the smallest id, all columns kept.
+
+    Where rows repeat that id, one of them stays.  Texts without words have no
+    group; of these, one row stays for each id and text.
+    """
+    groups = similar_groups(docs, size, min_percent).groupBy("group", "doc_id", "mark", "component_id").agg(
+        F.count("*").alias("copies")).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    lone = groups.filter("group IS NULL").select("doc_id", "mark", "copies")
+    first = groups.filter("group IS NOT NULL").groupBy("group").agg(F.min(F.struct("doc_id", "mark", "copies")).alias("row"))
+    return keep_marked(docs, lone.unionByName(first.select("row.*")).checkpoint(), text_mark(F.col("text")))

@@ -52,7 +52,8 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of linked near copies of every document, named by its smallest id."""
-    return near_dedup.similar_groups(read_table(spark, root, "documents"))
+    groups = near_dedup.similar_groups(read_table(spark, root, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
