@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from flightspark.llm.components import connected_components
 from flightspark.llm.rows import keep_marked
 from flightspark.llm.sketch import summed_counts
-from flightspark.llm.storage import broadcast_if_small
+from flightspark.llm.storage import broadcast_if_small, shared_folder
 
 SHINGLE_WORDS = 3
 MIN_PERCENT = 90
@@ -225,16 +225,22 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int
     text, and ``group`` numbers the groups (null without shingles).  Other columns are ignored.
     """
     counts = count_sketch(docs, size)
-    indexed = index_documents(docs, counts, size, min_percent).checkpoint()
-    classes = indexed.filter("n_shingles > 0").groupBy("class").agg(
-        F.min("doc_id").alias("id"), F.first(F.struct("n_shingles", "typical", "parity", "keys", "reach")).alias("one")).select(
-        "class", "id", F.monotonically_increasing_id().alias("number"), "one.*").checkpoint()
-    traits = classes.select("number", "id", F.col("n_shingles").alias("n"), "parity")
+    indexed = index_documents(docs, counts, size, min_percent).withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    # One document stands for its class.  Only numbers are shuffled to choose it; the others' numbers are
+    # written out, so that Spark knows their size and broadcasts them where they are few.
+    traits = indexed.filter("n_shingles > 0").groupBy("class").agg(
+        F.min("doc_id").alias("id"), F.min("number").alias("number"), F.first("n_shingles").alias("n"), F.count("*").alias("copies")
+    ).checkpoint()
+    known = F.when(F.col("id").isNotNull(), F.col("number"))
+    others = indexed.select("class", "number").join(
+        traits.filter("copies > 1 OR id IS NULL").select("class", known.alias("first")), "class").filter("NOT (number <=> first)")
+    others_at = shared_folder(docs.sparkSession, "copies")
+    others.select("number").write.parquet(others_at)
+    named = indexed.filter("n_shingles > 0").join(docs.sparkSession.read.parquet(others_at), "number", "left_anti")
 
     # A class in the index is one number, so that the many short rows stay short.
     seat = F.shiftleft("typical", NUMBER_BITS).bitwiseOR(F.col("number"))
     number = (1 << NUMBER_BITS) - 1
-    named = classes.dropna(subset="id")
     # Most keys belong to one class; counting the bare keys first keeps the longer rows of those out.
     shared = named.select(F.explode("keys").alias("key")).groupBy("key").count().filter("count > 1").select("key").checkpoint()
     postings = named.select(
@@ -253,7 +259,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The ``(a, b)`` pairs that reach the overlap."""
-        sized, parity = traits.drop("parity"), traits.select("number", "parity")
+        sized, parity = traits.select("number", "id", "n"), indexed.select("number", "parity")
         of_size = pairs.distinct().join(side(sized, "a"), "a").join(side(sized, "b"), "b").filter(
             F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * min_percent)
         near = of_size.join(side(parity, "a"), "a").join(side(parity, "b"), "b").filter(
@@ -294,9 +300,9 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, min_percent: int
     groups = connected_components(first.unionByName(second)).withColumnRenamed("vertex", "number")
     placed = traits.join(groups, "number", "left").select("number", "id", F.coalesce("component", "number").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = classes.select("class", "number").join(placed.join(smallest, "component"), "number").select(
+    placed = traits.select("class", "number").join(placed.join(smallest, "component"), "number").select(
         "class", "component_id", F.col("component").alias("group"))
-    return indexed.select("doc_id", "mark", "n_shingles", "class").join(named, "class", "left").select(
+    return indexed.select("doc_id", "mark", "n_shingles", "class").join(placed, "class", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "mark", "group")
 

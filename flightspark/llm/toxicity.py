@@ -89,9 +89,9 @@ def fit(rows: np.ndarray, labels: np.ndarray, differences: np.ndarray, ridge: fl
     """
     n, k = rows.shape
     balance = np.where(labels > 0, 0.5 / max(labels.sum(), 1), 0.5 / max((1 - labels).sum(), 1)).astype(np.float32)
-    step = 4.0 / max(1.0, float((balance @ (rows * rows).sum(axis=1))) + 1)
+    step = 4.0 / max(1.0, float(balance @ np.einsum("ij,ij->i", rows, rows)) + 1)
     if len(differences):
-        step = min(step, 1.0 / (fairness * float((differences ** 2).sum(axis=1).max()) + 1))
+        step = min(step, 1.0 / (fairness * float(np.einsum("ij,ij->i", differences, differences).max()) + 1))
     at = ahead = np.zeros(k + 1, np.float32)
     for t in range(steps):
         error = balance * (1 / (1 + np.exp(-np.clip(rows @ ahead[:k] + ahead[k], -30, 30))) - labels)
@@ -148,15 +148,16 @@ def train(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS, featu
                                 "swapped": [None if row is None else positions(row) for row in other]})
 
     data = rows.mapInPandas(active, "toxic int, active array<int>, swapped array<int>").collect()  # ``texts`` rows
-    matrix, changes = np.zeros((len(data), len(names)), np.float32), []
+    matrix = np.zeros((len(data), len(names)), np.float32)
     for i, row in enumerate(data):
         matrix[i, row.active] = 1
-        if row.swapped is not None:
-            change = matrix[i].copy()
-            change[row.swapped] -= 1
-            changes.append(change)
-    solved = fit(matrix, np.array([r.toxic for r in data], np.float32),
-                 np.array(changes, np.float32).reshape(-1, len(names)))
+    with_terms = [i for i, row in enumerate(data) if row.swapped is not None]
+    changes = matrix[with_terms]
+    for change, i in zip(changes, with_terms):
+        change[data[i].swapped] -= 1
+    toxic = np.array([row.toxic for row in data], np.float32)
+    del data
+    solved = fit(matrix, toxic, changes)
     return ToxicityModel({name: float(w) for name, w in zip(names, solved) if abs(w) > 1e-4}, float(solved[-1]))
 
 
