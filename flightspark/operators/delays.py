@@ -78,7 +78,6 @@ def delay_stats_by_panes(
     """
     if size_seconds % slide_seconds:
         raise ValueError("the window size must be a multiple of the slide")
-    per_window = size_seconds // slide_seconds
     keyed = keyed_by_airport(events)
     seconds = F.floor(F.unix_micros(F.col(time_col)) / 1_000_000).cast("long")
     pane = (seconds - F.pmod(seconds, F.lit(slide_seconds))).alias("pane")
@@ -93,6 +92,17 @@ def delay_stats_by_panes(
         F.min("event_time").alias("first"),
         F.max("event_time").alias("last"),
     )
+    return windows_of_panes(panes, size_seconds, slide_seconds)
+
+
+def windows_of_panes(panes: DataFrame, size_seconds: int = 3600, slide_seconds: int = 300) -> DataFrame:
+    """Delay statistics with window bounds from sums per airport and pane.
+
+    ``panes`` has ``airport``, ``pane`` (its start in seconds), the sums and counts
+    of known delays ``arr_sum, arr_n, dep_sum, dep_n``, the events ``n`` and their
+    ``first`` and ``last`` time.
+    """
+    per_window = size_seconds // slide_seconds
     spread_out = panes.select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(per_window - 1))).alias("k")
     ).withColumn("start", F.col("pane") - F.col("k") * slide_seconds)
