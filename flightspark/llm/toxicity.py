@@ -38,6 +38,8 @@ TRAINING_TEXTS = 12_000
 FEATURES = 3_000
 MIN_TEXTS = 4
 PREFIXES = (4, 5, 6)
+# Words whose features a scorer remembers; those of others are found again each time.
+KNOWN_WORDS = 150_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -58,7 +60,7 @@ class ToxicityModel:
         class Known(dict):
             def __missing__(self, word: str) -> tuple[str, ...]:
                 found = tuple(f for f in word_features(word) if f in weights)
-                if len(self) < 1_000_000:
+                if len(self) < KNOWN_WORDS:
                     self[word] = found
                 return found
 

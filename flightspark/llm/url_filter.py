@@ -9,7 +9,6 @@ lower bound of its posterior is above the accepted rate.
 
 from __future__ import annotations
 
-from functools import reduce
 from pathlib import Path
 
 import pandas as pd
@@ -46,13 +45,17 @@ def url_path(url: Column) -> Column:
 
 
 def fitting_rule(host: Column, path: Column, rules: tuple[tuple[str, str, str], ...]) -> Column:
-    """``rule, verdict`` of the longest rule for the host or a parent of it; null without one."""
+    """``rule, verdict`` of the longest rule for the host or a parent of it; null without one.
+
+    Of rules that are equally long, the last in order of text and verdict counts.
+    """
     fits = [
         F.when(((host == name) | host.endswith(f".{name}")) & path.startswith(start), F.struct(
             F.lit(len(name + start)).alias("length"), F.lit(name + start).alias("rule"), F.lit(verdict).alias("verdict")))
         for verdict, name, start in rules
     ]
-    return reduce(lambda a, b: F.when(a.isNull() | (b["length"] > a["length"]), F.coalesce(b, a)).otherwise(a), fits)
+    none = F.lit(None).cast("struct<length:int,rule:string,verdict:string>")
+    return F.greatest(none, none, *fits)
 
 
 def page_outcomes(pages: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Operators on web pages and token files, on small made-up rows."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +37,19 @@ def test_rules(spark, url, want):
     assert (row.host, row.path, row.rule, row.verdict) == want
 
 
+def test_many_rules_equal_a_plain_loop(spark):
+    rules = tuple((("allow", "block")[i % 2], f"{'a.' * (i % 3)}h{i % 20}.com", "/" + "p/" * (i % 4)) for i in range(100))
+    urls = [f"http://{'a.' * (i % 4)}h{i % 23}.com/{'p/' * (i % 5)}x" for i in range(300)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    started = time.time()
+    found = pages.select("url", url_filter.fitting_rule(url_filter.url_host(F.col("url")), url_filter.url_path(F.col("url")), rules).alias("r")).collect()
+    assert time.time() - started < 30
+    for url, rule in found:
+        host, path = url[7:].split("/", 1)
+        fits = [(len(h + p), h + p, v) for v, h, p in rules if f".{host}".endswith(f".{h}") and f"/{path}".startswith(p)]
+        assert (rule and tuple(rule)) == max(fits, default=None)
+
+
 def test_reputation_shrinks_small_hosts(spark):
     rows = [("bad.a.org", 1)] * 40 + [("good.b.org", 0)] * 60 + [("new.b.org", 1)]
     found = {r.host: r for r in url_filter.host_reputation(spark.createDataFrame(rows, "host string, bad int")).collect()}
