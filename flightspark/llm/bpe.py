@@ -30,7 +30,7 @@ SPLIT_PATTERN = (
 LONG_PIECE = 128
 
 # A task forgets its encoded pieces and starts again at this many.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 200_000
 
 _NO_MERGE = 1 << 60
 
