@@ -25,13 +25,14 @@ from flightspark.operators import conform, events, feeds
 from flightspark.operators.correct import attach_airports, missing_end
 from flightspark.operators.delays import delay_stats, sliding_windows
 from flightspark.operators.geo import zone_of_points
+from flightspark.operators.rotations import connection_counts, flown, previous_landings, repair_days
 from flightspark.operators.tzcalendar import with_standard_offset
 from flightspark.plans import flight_correction as fc
 from flightspark.plans.airport_dimension import build_airport_dimension
 from flightspark.plans.reports import airport_daily_delays as daily_delays
 from flightspark.plans.reports import airport_delay_report, decoded_feed_events, time_texts
 from flightspark.plans.timeliness import delay_outlook, most_delayed_airports, time_contradictions
-from flightspark.schemas import CLOCKS, RAW_FLIGHT_FIELDS
+from flightspark.schemas import CLOCKS, FLIGHT_FIELDS, RAW_FLIGHT_FIELDS
 from flightspark.session import use_utc
 from flightspark.sources.airports import airport_csv_scan as split_lines
 from flightspark.sources.flights import flight_json_scan as typed_documents
@@ -443,3 +444,24 @@ def airport_event_count(spark: SparkSession, root: str) -> DataFrame:
 def airport_event_span(spark: SparkSession, root: str) -> DataFrame:
     """Earliest and latest body event time per window and airport."""
     return _stats(spark, root, True).select("window_start", "airport", "start_time", "end_time")
+
+
+def flight_day_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Corrected flights with every time on the day that fits the reported delays."""
+    return repair_days(_corrected(spark, root)).select(*FLIGHT_FIELDS, "moved")
+
+
+def aircraft_turnarounds(spark: SparkSession, root: str) -> DataFrame:
+    """Where and how late the aircraft of each flight last landed."""
+    legs = repair_days(fc.tracked_flights(_flights(spark, root), _lookups(spark, root)))
+    legs = legs.filter(flown(legs) & (F.col("dep_time") < F.col("arr_time")) & F.col("tail_num").isNotNull())
+    return previous_landings(legs.select(
+        "tail_num", "fl_date", "unique_carrier", "origin", "dest", "dep_time", "dep_delay", "arr_time", "arr_delay",
+    )).drop("arr_time", "arr_delay")
+
+
+def missed_connections(spark: SparkSession, root: str) -> DataFrame:
+    """Planned and missed connections per airport and day."""
+    flights = repair_days(_corrected(spark, root))
+    timed = flights.filter(flown(flights)).dropna(subset=["crs_dep_time", "dep_time", "crs_arr_time", "arr_time"])
+    return connection_counts(timed)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightspark.operators.conform import conform_documents, conform_rows
+from flightspark.operators.conform import conform_documents, conform_rows, lowercase_columns
 from flightspark.operators.correct import converted_before_rollover, correct_flights
 from flightspark.operators.tzcalendar import offset_calendar
 from flightspark.plans.airport_dimension import airport_lookup, build_airport_dimension
@@ -49,6 +49,13 @@ def tz_correct_flights(flights: DataFrame, lookups: Lookups) -> DataFrame:
     return corrected_with_reasons(flights, lookups).filter(F.col("reason").isNull()).select(*FLIGHT_FIELDS)
 
 
+def tracked_flights(flights: DataFrame, lookups: Lookups) -> DataFrame:
+    """The corrected flights with the ``tail_num`` of their aircraft."""
+    conformed = conform_rows(lowercase_columns(flights).select("tail_num", *RAW_FLIGHT_FIELDS), keep=["tail_num"])
+    corrected = correct_flights(conformed, lookups.airports, lookups.calendar, keep=["tail_num"])
+    return corrected.filter(F.col("reason").isNull()).select("tail_num", *FLIGHT_FIELDS)
+
+
 def flight_rejects(flights: DataFrame, lookups: Lookups) -> DataFrame:
     """Every flights row left out of the correction, raw, with its reason."""
     return (
