@@ -33,7 +33,7 @@ from flightspark.plans.reports import airport_daily_delays as daily_delays
 from flightspark.plans.reports import airport_delay_report, decoded_feed_events, time_texts
 from flightspark.plans.timeliness import delay_outlook, most_delayed_airports, time_contradictions
 from flightspark.schemas import CLOCKS, FLIGHT_FIELDS, RAW_FLIGHT_FIELDS
-from flightspark.session import use_utc
+from flightspark.session import materialize, use_utc
 from flightspark.sources.airports import airport_csv_scan as split_lines
 from flightspark.sources.flights import flight_json_scan as typed_documents
 from flightspark.sources.flights import flight_table_scan as scan_flights
@@ -455,13 +455,13 @@ def aircraft_turnarounds(spark: SparkSession, root: str) -> DataFrame:
     """Where and how late the aircraft of each flight last landed."""
     legs = repair_days(fc.tracked_flights(_flights(spark, root), _lookups(spark, root)))
     legs = legs.filter(flown(legs) & (F.col("dep_time") < F.col("arr_time")) & F.col("tail_num").isNotNull())
-    return previous_landings(legs.select(
+    return previous_landings(materialize(legs.select(
         "tail_num", "fl_date", "unique_carrier", "origin", "dest", "dep_time", "dep_delay", "arr_time", "arr_delay",
-    )).drop("arr_time", "arr_delay")
+    ))).drop("arr_time", "arr_delay")
 
 
 def missed_connections(spark: SparkSession, root: str) -> DataFrame:
     """Planned and missed connections per airport and day."""
     flights = repair_days(_corrected(spark, root))
-    timed = flights.filter(flown(flights)).dropna(subset=["crs_dep_time", "dep_time", "crs_arr_time", "arr_time"])
-    return connection_counts(timed)
+    timed = flights.filter(flown(flights)).select("origin", "dest", "crs_dep_time", "dep_time", "crs_arr_time", "arr_time")
+    return connection_counts(materialize(timed.dropna(subset=["crs_dep_time", "dep_time", "crs_arr_time", "arr_time"])))

@@ -11,7 +11,7 @@ partial row per window and task rather than its events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightspark.operators.feeds import event_airport
@@ -34,6 +34,17 @@ def sliding_windows(df: DataFrame, time_col: str, size: str = WINDOW_SIZE, slide
     return df.select("*", F.window(F.col(time_col), size, slide).alias("window"))
 
 
+def statistics() -> list[Column]:
+    """The aggregates of one airport and window, as :func:`delay_stats` describes them."""
+    return [
+        F.avg(F.when(F.col("event_type") == ARRIVED, F.col("arr_delay"))).alias("avg_arr_delay"),
+        F.avg(F.when(F.col("event_type") == DEPARTED, F.col("dep_delay"))).alias("avg_dep_delay"),
+        F.count(F.lit(1)).alias("num_flights"),
+        F.min("event_time").alias("start_time"),
+        F.max("event_time").alias("end_time"),
+    ]
+
+
 def delay_stats(
     events: DataFrame,
     time_col: str = "event_ts",
@@ -49,13 +60,7 @@ def delay_stats(
     ``event_time`` of the events (not the window bounds).
     """
     keyed = keyed_by_airport(events)
-    grouped = keyed.groupBy(F.window(F.col(time_col), size, slide).alias("window"), "airport").agg(
-        F.avg(F.when(F.col("event_type") == ARRIVED, F.col("arr_delay"))).alias("avg_arr_delay"),
-        F.avg(F.when(F.col("event_type") == DEPARTED, F.col("dep_delay"))).alias("avg_dep_delay"),
-        F.count(F.lit(1)).alias("num_flights"),
-        F.min("event_time").alias("start_time"),
-        F.max("event_time").alias("end_time"),
-    )
+    grouped = keyed.groupBy(F.window(F.col(time_col), size, slide).alias("window"), "airport").agg(*statistics())
     bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
     return grouped.select(*(bounds if with_window else []), *STAT_COLUMNS)
 

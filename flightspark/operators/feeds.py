@@ -92,6 +92,17 @@ def decode_messages(messages: DataFrame, body: str = "body", keep: list[str] | N
     )
 
 
+def read_bodies(messages: DataFrame, body: str, keep: list[str]) -> DataFrame:
+    """All messages with their typed event fields, each body parsed once.
+
+    ``decoded`` tells whether the body is a JSON object; only other bodies are kept, as ``body``.
+    """
+    staged = messages.select(*keep, F.col(body).alias("_body"), parse_body(F.col(body)).alias("_p"))
+    staged = staged.withColumn("decoded", F.coalesce(body_is_object(F.col("_p"), F.col("_body")), F.lit(False)))
+    fields = [F.when(F.col("decoded"), _typed(F.col("_p"), f)).alias(f.name) for f in EVENT_SCHEMA.fields]
+    return staged.select(*keep, "decoded", F.when(~F.col("decoded"), F.col("_body")).alias("body"), *fields)
+
+
 def undecodable(messages: DataFrame, body: str = "body") -> DataFrame:
     """The messages whose body is not a JSON object (cut short, empty, other text)."""
     parsed = parse_body(F.col(body))
