@@ -86,7 +86,8 @@ def merged_feeds(spark: SparkSession, feed_paths: Feeds, max_files: int | None =
     return first
 
 
-def _without_copies(stream: DataFrame, horizon: str) -> DataFrame:
+def without_copies(stream: DataFrame, horizon: str = DEFAULT_COPY_HORIZON) -> DataFrame:
+    """One row per message; copies are recognised for a while after the message was read."""
     read = stream.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", horizon)
     return read.dropDuplicatesWithinWatermark(["message_id"]).drop("read_at")
 
@@ -94,7 +95,7 @@ def _without_copies(stream: DataFrame, horizon: str) -> DataFrame:
 def decoded_archive_stream(spark: SparkSession, feed_paths: Feeds,
                            max_files: int | None = None, horizon: str = DEFAULT_COPY_HORIZON) -> DataFrame:
     """Decoded events of all feeds, one per message, late events kept."""
-    parts = [_without_copies(s, horizon) for s in _topic_streams(spark, feed_paths, max_files).values()]
+    parts = [without_copies(s, horizon) for s in _topic_streams(spark, feed_paths, max_files).values()]
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
@@ -104,7 +105,7 @@ def decoded_archive_stream(spark: SparkSession, feed_paths: Feeds,
 def quarantine_stream(spark: SparkSession, feed_paths: Feeds,
                       max_files: int | None = None, horizon: str = DEFAULT_COPY_HORIZON) -> DataFrame:
     """Messages of all feeds whose body is not a JSON object, once each."""
-    parts = [_without_copies(s, horizon) for s in _topic_streams(spark, feed_paths, max_files).values()]
+    parts = [without_copies(s, horizon) for s in _topic_streams(spark, feed_paths, max_files).values()]
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
