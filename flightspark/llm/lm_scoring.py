@@ -3,7 +3,9 @@
 Both models are interpolated bigram models over one shared vocabulary, with a
 count of their own for every word and word pair of their corpus.  A document's
 score is the mean over its words of the target model's loss minus the
-background model's: the lower, the more it resembles the target corpus.
+background model's: the lower, the more it resembles the target corpus.  Each
+document is judged by the other ones: its own counts are taken off before it is
+scored, so a document of the target scores like an equal one outside it.
 
 Texts are cut into blocks.  A block asks once for each of its distinct words
 and pairs, so a frequent one makes no more rows than there are blocks.  The
@@ -78,10 +80,25 @@ class Ngrams:
         counts[-1] = len(first)
         return cls(np.concatenate([singles, pair_keys(singles[before], singles[word])]), np.concatenate([counts, n]), before, word, at)
 
-    def losses(self, counts: np.ndarray, words: int, vocabulary: int) -> np.ndarray:
-        """Negative log probability of each pair's second word after its first."""
-        alone = (counts[self.word] + 1) / (words + vocabulary)
-        after = np.minimum(counts[len(counts) - len(self.word):] / np.maximum(counts[self.before], 1), 1.0)
+    def own_counts(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How often the text of each word has this word, the one before it, and the pair of both."""
+        word, before, width = self.word[self.pairs], self.before[self.pairs], len(self.keys)
+        words, at, n = np.unique(text * width + word, return_inverse=True, return_counts=True)
+        # The start of a text occurs once and is none of its words.
+        place = np.minimum(np.searchsorted(words, text * width + before), len(words) - 1)
+        leading = np.where(words[place] == text * width + before, n[place], 1) if len(words) else n
+        _, pair, both = np.unique(text * len(self.word) + self.pairs, return_inverse=True, return_counts=True)
+        return n[at], leading, both[pair]
+
+    def losses(self, counts: np.ndarray, words: np.ndarray, vocabulary: int, own: tuple[np.ndarray, ...]) -> np.ndarray:
+        """Negative log probability of each word after the one before it, by the counts less the text's ``own``.
+
+        ``words`` is the size of the corpus without the text.
+        """
+        word, before, pair = (np.maximum(all_ - mine, 0) for all_, mine in zip(
+            (counts[self.word[self.pairs]], counts[self.before[self.pairs]], counts[len(counts) - len(self.word):][self.pairs]), own))
+        alone = (word + 1) / np.maximum(words + vocabulary, 1)
+        after = np.minimum(pair / np.maximum(before, 1), 1.0)
         return -np.log(BIGRAM_WEIGHT * after + (1 - BIGRAM_WEIGHT) * alone)
 
 
@@ -162,7 +179,9 @@ def answers(asked: pd.DataFrame) -> pd.DataFrame:
 def cross_entropy_difference(docs: DataFrame, target: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``doc_id, n_words, target_loss, background_loss, score`` of every document.
 
-    All of ``docs`` is the background corpus.  Texts without words have losses
+    All of ``docs`` is the background corpus.  A ``target`` with the column
+    ``doc_id`` names the documents that are part of it; their own counts are left
+    out of the target model too.  Texts without words have losses
     and a score of 0.  An empty target gives every word the same target loss.
     """
     spark, folder = docs.sparkSession, shared_folder(docs.sparkSession, "ngrams")
@@ -178,19 +197,27 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, block_words: in
     answered = spark.read.parquet(f"{folder}/answers")
     vocabulary = answered.agg(F.sum("vocabulary")).first()[0] or 0
 
+    # The places of target documents in their blocks.
+    names = target.select(F.col("doc_id").cast("string").alias("id")).distinct() if "doc_id" in target.columns else texts.select("id").limit(0)
+    members = blocks.select("block", F.posexplode("ids").alias("place", "id")).join(names, "id").groupBy("block").agg(
+        F.collect_list("place").alias("members"))
+
     def score(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         row, found = block.iloc[0], found.sort_values("range")
         ngrams = Ngrams.of(row["sizes"], row["words"], row["places"])
         order, sizes = np.argsort(ngrams.keys, kind="stable"), np.asarray(row["sizes"])
         text, out = np.repeat(np.arange(len(sizes)), sizes), {"id": row["ids"], "n_words": sizes}
-        for name, total in zip(("background", "target"), words):
+        own, inside = ngrams.own_counts(text), np.zeros(len(sizes), np.int64)
+        if row["members"] is not None:
+            inside[row["members"]] = 1
+        for name, total, part in zip(("background", "target"), words, (np.ones_like(inside), inside)):
             counts = np.empty(len(order), np.int64)
             counts[order] = np.concatenate([unpack(x) for x in found[name]])
-            losses = ngrams.losses(counts, total, vocabulary)[ngrams.pairs]
+            losses = ngrams.losses(counts, total - (sizes * part)[text], vocabulary, tuple(n * part[text] for n in own))
             out[f"{name}_loss"] = np.bincount(text, losses, len(sizes)) / np.maximum(sizes, 1)
         return pd.DataFrame(out)
 
-    scored = blocks.drop("target").groupBy("block").cogroup(answered.filter("block >= 0").groupBy("block")).applyInPandas(
+    scored = blocks.drop("target").join(members, "block", "left").groupBy("block").cogroup(answered.filter("block >= 0").groupBy("block")).applyInPandas(
         score, "id string, n_words long, background_loss double, target_loss double")
     return scored.select(F.col("id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "n_words", "target_loss",
                          "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score"))

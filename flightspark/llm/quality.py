@@ -64,11 +64,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id, text, host, section`` and ``labels`` has ``doc_id``
     and ``quality`` (1 for good).  A section without labels, or a null one, is
-    judged by its host; unlabelled and null hosts add nothing.
+    judged by its host; unlabelled and null hosts add nothing.  Other columns are ignored.
     Labels of one class only, or none, leave the text score at their share.
     """
     good = labels.select("doc_id", F.col("quality").cast("double").alias("good")).dropna().dropDuplicates(["doc_id"])
-    traits = with_traits(docs).drop("text").checkpoint()
+    traits = with_traits(docs.select("doc_id", "text", "host", "section")).drop("text").checkpoint()
     labelled = traits.join(good, "doc_id").checkpoint()
     assemble = VectorAssembler(inputCols=list(TRAITS), outputCol="traits", handleInvalid="keep")
     share = labelled.agg(F.avg("good")).first()[0]

@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -186,22 +187,49 @@ def test_losses_follow_from_exact_counts(spark, block_words):
         counts.append((collections.Counter(w for t in words if len(t) > 1 for w in t),
                        collections.Counter(p for t in words for p in zip(t, t[1:])), sum(len(t) - 1 for t in words)))
     vocabulary = len((counts[0][0].keys() | counts[1][0].keys()) - {"<start>"})
-    docs, target = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(t,) for t in good], "text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    target = spark.createDataFrame([(4, texts[4]), (5, texts[5]), (None, good[2])], "doc_id long, text string")
     found = {r.doc_id: r for r in lm_scoring.cross_entropy_difference(docs, target, block_words).collect()}
     assert found.keys() == dict(rows).keys()
     for i, text in rows:
-        words = ["<start>", *(text or "").lower().split()]
-        want = [sum(-np.log(0.6 * pairs[a, b] / max(single[a], 1) + 0.4 * (single[b] + 1) / (total + vocabulary))
-                    for a, b in zip(words, words[1:])) / max(len(words) - 1, 1) for single, pairs, total in counts]
+        words, want = ["<start>", *(text or "").lower().split()], []
+        for (single, pairs, total), inside in zip(counts, (True, i in (4, 5))):
+            # What is left of the corpus without the text itself.
+            single, pairs = single - collections.Counter(words * inside), pairs - collections.Counter(list(zip(words, words[1:])) * inside)
+            total -= (len(words) - 1) * inside
+            want.append(sum(-np.log(0.6 * pairs[a, b] / max(single[a], 1) + 0.4 * (single[b] + 1) / (total + vocabulary))
+                            for a, b in zip(words, words[1:])) / max(len(words) - 1, 1))
         assert found[i].n_words == len(words) - 1
         assert (found[i].background_loss, found[i].target_loss) == pytest.approx(want)
 
 
+def test_documents_gain_nothing_from_being_in_the_target(spark, data_root):
+    """Either half of the good documents is the target once, so each is scored inside and outside of it.
+
+    Copies would give a document away to its half, so one document of each group is used.
+    Inside, the target is one document smaller, so scores may be a little higher, but not lower.
+    """
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
+    docs, half_of = near_dedup.drop_near_duplicates(docs, 5, 80).checkpoint(), lambda i: zlib.crc32(str(i).encode()) % 2
+    scores = {"inside": [], "outside": [], "bad": []}
+    good = {r.doc_id: r.quality == 1 for r in labels.collect()}
+    for half in (0, 1):
+        target = docs.join(labels.filter(f"quality = 1 AND crc32(string(doc_id)) % 2 = {half}"), "doc_id", "left_semi")
+        for r in lm_scoring.cross_entropy_difference(docs, target).collect():
+            if r.doc_id in good:
+                scores["bad" if not good[r.doc_id] else "inside" if half_of(r.doc_id) == half else "outside"].append(r.score)
+    inside, outside, bad = (np.mean(scores[name]) for name in ("inside", "outside", "bad"))
+    assert outside - 0.2 * (bad - outside) < inside < bad, (inside, outside, bad)
+
+
 def test_quality_of_empty_and_labelled_tables(spark, docs):
     sites = docs.select("doc_id", "text", F.lit(None).cast("string").alias("host"), F.lit("en").alias("section"))
     none = spark.createDataFrame([], "doc_id long, quality int")
     assert {r.score for r in quality.quality_scores(sites, none).collect()} == {0.5}
     assert quality.quality_scores(sites.limit(0), none).count() == 0
+    clashing = sites.withColumn("good", F.lit("x")).withColumn("letters", F.lit(1))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int")
+    assert quality.quality_scores(clashing, labels).count() == sites.count()
 
 
 def test_sections_without_labels_are_judged_by_their_host(spark):
