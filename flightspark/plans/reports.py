@@ -24,13 +24,13 @@ def decoded_feed_events(messages: DataFrame) -> DataFrame:
     return feeds.one_per_message(timed)
 
 
-def airport_delay_report(stored_events: DataFrame, by_panes: bool = False) -> DataFrame:
+def airport_delay_report(stored_events: DataFrame, by_panes: bool = True) -> DataFrame:
     """Delay statistics with window bounds from stored events of flown flights.
 
     Departed and arrived events of flights neither cancelled nor diverted,
     windowed by their own event time.  With ``by_panes`` events are first
-    combined per airport and five-minute pane, which saves work when
-    airports have many events per pane; the rows are the same.
+    combined per airport and five-minute pane, so that an event is shuffled
+    once and not for each of its windows; the rows are the same.
     """
     flown = stored_events.filter(
         F.col("event_type").isin(DEPARTED, ARRIVED)

@@ -111,3 +111,20 @@ def test_pane_statistics_equal_direct_statistics(spark, data_root):
     panes = delay_stats_by_panes(events, "event_ts")
     assert direct.schema.simpleString() == panes.schema.simpleString()
     assert rounded(direct) == rounded(panes)
+
+
+def test_panes_are_shuffled_before_they_are_spread_over_windows(spark):
+    from flightspark.operators.delays import windows_of_panes
+
+    # The second pane is the first of a day: its windows lie in two blocks.
+    panes = spark.createDataFrame([("AAA", 86400 * 5 + 600, 4, 2, None, 0, 3), ("AAA", 86400 * 6, 6, 1, 1, 1, 2)],
+                                  "airport string, pane long, arr_sum long, arr_n long, dep_sum long, dep_n long, n long")
+    panes = panes.selectExpr("*", "timestamp_seconds(pane) AS first", "timestamp_seconds(pane + 60) AS last")
+    windows = windows_of_panes(panes)
+    plan = windows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    rows = {int(r.start): (r.airport, r.avg_arr_delay, r.avg_dep_delay, r.num_flights)
+            for r in windows.selectExpr("unix_seconds(window_start) AS start", "*").collect()}
+    expected = {86400 * 5 + 600 - 300 * k: ("AAA", 2.0, None, 3) for k in range(12)}
+    expected |= {86400 * 6 - 300 * k: ("AAA", 6.0, 1.0, 2) for k in range(12)}
+    assert rows == expected
