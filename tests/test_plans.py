@@ -59,3 +59,12 @@ def test_delay_statistics_aggregate_before_the_shuffle(spark, data_root):
     text = plan(E.airport_delay_stats(spark, f"{data_root}/sf0.001"))
     assert "partial_avg" in text and "partial_count" in text
     assert not re.search(r"EvalPython|MapInPandas|PythonUDF", text)
+
+
+def test_kept_results_are_compressed_columns(spark):
+    from flightspark.session import materialize
+
+    rows = spark.range(1000).selectExpr("id", "named_struct('a', id, 'b', CAST(NULL AS string)) AS raw")
+    kept = materialize(rows)
+    assert kept.inputFiles() and all(name.endswith(".zstd.parquet") or name.endswith(".zst.parquet") for name in kept.inputFiles())
+    assert kept.schema.names == rows.schema.names and sorted(kept.collect()) == sorted(rows.collect())
