@@ -1,9 +1,11 @@
 """The live board of flights that have departed but not arrived.
 
-The departed and arrived feeds are one stream, keyed by the 14 fields that a
-flight's departure and arrival share.  A key's state holds the departures that
-wait for their arrival.  The arrival takes them off the board and leaves only a
-mark, by which a departure delivered later, or again, is recognised.
+The departed and arrived feeds are one stream.  A flight's departure and arrival
+share 14 fields, and flights are followed together that are planned to leave the
+same airport in the same hour, so the work per key is shared by many flights.  A
+key's state holds the departures that wait for their arrival.  The arrival takes
+them off the board and leaves only a mark, by which a departure delivered later,
+or again, is recognised.
 
 The board is kept as a table of changes, to which each micro-batch adds one
 load: flights that came on, flights that left and the latest event time.  A
@@ -36,20 +38,22 @@ CHANGES = f"message_id bigint, {SHOWN}, left_board boolean, latest timestamp"
 _TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def _follow_flight(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The changes of one flight: ``change`` is 1 when it comes on the board, -1 when it leaves, else 0."""
-    arrived, waiting = state.get if state.exists else (False, [])
-    new, latest = {}, 0
+def _follow_flights(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The changes among the flights of a key: ``change`` is 1 when one comes on the board, -1 when it leaves, else 0."""
+    landed, flights, messages = state.get if state.exists else ([], [], [])
+    landed, waiting, arrived, departed, latest = set(landed), dict(zip(messages, flights)), set(), {}, 0
     for batch in batches:
         latest = max(latest, int(batch["at"].max()))
-        arrived = arrived or bool(batch["arrived"].any())
-        new |= dict(zip(batch["message_id"], batch["flight"]))
-    if arrived:
-        changes = [(message, "", -1) for message in waiting]
-        state.update((True, []))
-    else:
-        changes = [(message, flight, 1) for message, flight in new.items() if message not in waiting]
-        state.update((False, [*waiting, *[message for message, _, _ in changes]]))
+        arrived.update(batch["flight"][batch["arrived"]])
+        left = batch[~batch["arrived"]]
+        departed |= dict(zip(left["message_id"].tolist(), zip(left["flight"], left["shown"])))
+    changes = [(message, "", -1) for message, flight in waiting.items() if flight in arrived]
+    landed |= arrived
+    new = {message: found for message, found in departed.items() if found[0] not in landed and message not in waiting}
+    changes += [(message, shown, 1) for message, (_, shown) in new.items()]
+    waiting = {message: flight for message, flight in waiting.items() if flight not in arrived}
+    waiting |= {message: flight for message, (flight, _) in new.items()}
+    state.update((sorted(landed), list(waiting.values()), list(waiting)))
     yield pd.DataFrame([*changes, (0, "", 0)], columns=["message_id", "flight", "change"]).assign(latest=latest)
 
 
@@ -69,12 +73,13 @@ def start_board(spark: SparkSession, feed_paths: Feeds, changes_table: str, chec
                                    keep=["message_id", "topic", "event_ts"])
     shown = [column.split()[0] for column in SHOWN.split(", ")]
     keyed = events.select(
-        F.sha2(F.to_json(F.struct(*DEPARTED_FIELDS), _TIMES), 256).alias("key"), "message_id",
-        (F.col("topic") == ARRIVED).alias("arrived"), F.to_json(F.struct(*shown), _TIMES).alias("flight"),
+        "origin", F.floor(F.unix_seconds("crs_dep_time") / 3600).alias("hour"), "message_id",
+        F.left(F.sha2(F.to_json(F.struct(*DEPARTED_FIELDS), _TIMES), 256), F.lit(32)).alias("flight"),
+        (F.col("topic") == ARRIVED).alias("arrived"), F.to_json(F.struct(*shown), _TIMES).alias("shown"),
         F.coalesce(F.unix_micros("event_ts"), F.lit(0)).alias("at"))
-    followed = keyed.groupBy("key").applyInPandasWithState(
-        _follow_flight, "message_id bigint, flight string, change int, latest bigint",
-        "arrived boolean, waiting array<bigint>", "append", GroupStateTimeout.NoTimeout)
+    followed = keyed.groupBy("origin", "hour").applyInPandasWithState(
+        _follow_flights, "message_id bigint, flight string, change int, latest bigint",
+        "landed array<string>, flights array<string>, messages array<bigint>", "append", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, load: str) -> None:
         # Held for the two uses below: a stateful result must not be computed twice.

@@ -58,3 +58,16 @@ def test_restart_neither_loses_nor_repeats_flights(spark, scratch):
 def test_missing_table(spark, scratch):
     with pytest.raises(MissingTableError):
         start_board(spark, {}, "no_such_board", f"{scratch}/ck")
+
+
+def test_flights_of_an_hour_are_followed_together(spark, scratch):
+    def planned(message, kind, minute):
+        return msg(message, kind, "AAA", f"2015-05-01 12:{minute:02d}:00")
+
+    batches = [[("departed", planned(i, "departed", i)) for i in range(1, 9)] + [("arrived", planned(19, "arrived", 9))],
+               [("arrived", planned(10 + i, "arrived", i)) for i in (2, 4)] + [("departed", planned(9, "departed", 9))]]
+    table = board_table(spark, scratch)
+    query = start_board(spark, publish(spark, scratch, batches), table, f"{scratch}/ck", max_files_per_trigger=1)
+    query.awaitTermination()
+    assert sorted(on_board(spark, table)) == [1, 3, 5, 6, 7, 8]
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
