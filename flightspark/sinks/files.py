@@ -13,6 +13,10 @@ from flightspark.functions.clocks import format_plain_time
 from flightspark.schemas import DATE_FORMAT, FLIGHT_FIELDS, TIME_FIELDS
 
 
+# Files of JSON lines hold at most this many flights, as one task reads a compressed file.
+LINES_PER_FILE = 1_000_000
+
+
 def _json_field(name: str) -> Column:
     if name in TIME_FIELDS:
         return F.coalesce(format_plain_time(F.col(name)), F.lit(""))
@@ -32,8 +36,9 @@ def flight_json_lines(flights: DataFrame) -> DataFrame:
 
 
 def write_flight_json_lines(flights: DataFrame, folder: str) -> None:
-    """Write corrected flights as sharded JSON-lines files under ``folder``."""
-    flight_json_lines(flights).write.mode("errorifexists").text(folder)
+    """Write corrected flights as sharded, gzip-compressed JSON-lines files under ``folder``."""
+    lines = flight_json_lines(flights).write.mode("errorifexists").option("maxRecordsPerFile", LINES_PER_FILE)
+    lines.text(folder, compression="gzip")
 
 
 def location_lines(locations: DataFrame) -> DataFrame:

@@ -68,3 +68,12 @@ def test_feed_export(spark, scratch):
     assert [(r.message_id, r.event_ts, r.value) for r in dep] == [(1, "2015-05-01T10:00:00+00:00", '{"a": 1}')]
     everything = spark.read.parquet(f"{scratch}/feeds").select("event_type", "value").collect()
     assert sorted(everything) == sorted([("departed", '{"a": 1}'), ("arrived", '{"b": 2}')])
+
+
+def test_json_lines_are_compressed_in_bounded_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "LINES_PER_FILE", 2)
+    flights = corrected(spark)
+    files.write_flight_json_lines(flights.union(flights).union(flights).coalesce(1), f"{scratch}/jsonl")
+    written = spark.read.text(f"{scratch}/jsonl")
+    assert written.count() == 3 and len(written.inputFiles()) == 2
+    assert all(name.endswith(".gz") for name in written.inputFiles())
