@@ -15,11 +15,9 @@ replaces itself, and all earlier rows stay.
 Repeated deliveries of a message are identical rows that arrive close together.
 The archive and the quarantine drop them with state that is kept for a while
 after the message was read, so a message counts however late it was
-published.  The statistics drop them inside each window:
-a first aggregate keeps one row per (window, airport, message), and the
-statistics aggregate those.  That state lives only while its window is
-open, and a late event still counts in every window it belongs to that has
-not closed.
+published.  The statistics store each message once while its windows are open
+and drop copies when a window closes (see :mod:`flightspark.streaming.closing`).
+A late event still counts in every window it belongs to that has not closed.
 
 Each feed's event time comes from its own attribute; the merged stream has
 one watermark, the largest event time seen on any feed minus a delay.  A
@@ -36,10 +34,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightspark.operators import feeds
-from flightspark.operators.delays import STAT_COLUMNS, WINDOW_SIZE, WINDOW_SLIDE, keyed_by_airport
-from flightspark.schemas import ARRIVED, DEPARTED, EVENT_SCHEMA, FEED_SCHEMA
+from flightspark.operators.delays import WINDOW_SIZE, WINDOW_SLIDE
+from flightspark.schemas import EVENT_SCHEMA, FEED_SCHEMA
 from flightspark.sinks.tables import replace_load, require_table
 from flightspark.session import use_utc
+from flightspark.streaming.closing import add_closed_windows
 from flightspark.streaming.loads import setting, start_loads
 
 DEFAULT_DELAY = "10 minutes"
@@ -114,46 +113,19 @@ def quarantine_stream(spark: SparkSession, feed_paths: Feeds,
     )
 
 
-def watermarked_events(spark: SparkSession, feed_paths: Feeds, delay: str = DEFAULT_DELAY,
-                       max_files: int | None = None) -> DataFrame:
-    """Decoded events of all feeds with one event-time watermark.
+def start_delays(spark: SparkSession, feed_paths: Feeds, table: str, checkpoint: str, name: str, delay: str = DEFAULT_DELAY,
+                 max_files: int | None = None, available_now: bool = True, size: str = WINDOW_SIZE,
+                 slide: str = WINDOW_SLIDE) -> StreamingQuery:
+    """Start the stream that adds each window's delay statistics to an existing table when the window closes.
 
-    Each feed's event time is read from its own attribute before the feeds
-    are merged; the watermark is then the largest event time seen on any
-    feed minus ``delay``.
+    The messages of open windows are kept in the folder ``open-windows`` of the checkpoint.
     """
-    parts = [
-        feeds.with_event_time(stream).filter(F.col("event_ts").isNotNull())
-        for stream in _topic_streams(spark, feed_paths, max_files).values()
-    ]
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    merged = merged.withWatermark("event_ts", delay)
-    return feeds.decode_messages(merged, body="value", keep=["message_id", "event_ts"], time_col="event_ts")
-
-
-def streaming_delay_stats(events: DataFrame, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE,
-                          with_window: bool = False) -> DataFrame:
-    """Delay statistics of a watermarked event stream, repeated messages counted once."""
-    keyed = keyed_by_airport(events)
-    per_message = keyed.groupBy(
-        F.window("event_ts", size, slide).alias("window"), "airport", "message_id"
-    ).agg(
-        F.first("event_type").alias("event_type"),
-        F.first("arr_delay").alias("arr_delay"),
-        F.first("dep_delay").alias("dep_delay"),
-        F.first("event_time").alias("event_time"),
-    )
-    stats = per_message.groupBy("window", "airport").agg(
-        F.avg(F.when(F.col("event_type") == ARRIVED, F.col("arr_delay"))).alias("avg_arr_delay"),
-        F.avg(F.when(F.col("event_type") == DEPARTED, F.col("dep_delay"))).alias("avg_dep_delay"),
-        F.count(F.lit(1)).alias("num_flights"),
-        F.min("event_time").alias("start_time"),
-        F.max("event_time").alias("end_time"),
-    )
-    bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
-    return stats.select(*(bounds if with_window else []), *STAT_COLUMNS)
+    require_table(spark, table)
+
+    def add(batch: DataFrame, load: str) -> None:
+        add_closed_windows(batch, table, load, f"{checkpoint}/open-windows", delay, size, slide)
+
+    return start_loads(merged_feeds(spark, feed_paths, max_files), add, checkpoint, name, available_now)
 
 
 def _start(df: DataFrame, table: str, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
@@ -206,9 +178,8 @@ def _start_all(spark, feed_paths, targets, delay, max_files_per_trigger, availab
         started.append(_start(bad, targets.quarantine_table, targets.checkpoint("quarantine"), available_now,
                               f"quarantine_{id(targets)}"))
     if "delays" in queries:
-        stats = streaming_delay_stats(watermarked_events(spark, paths, delay, max_files_per_trigger), size, slide)
-        started.append(_start(stats, targets.delays_table, targets.checkpoint("delays"), available_now,
-                              f"delays_{id(targets)}"))
+        started.append(start_delays(spark, paths, targets.delays_table, targets.checkpoint("delays"), f"delays_{id(targets)}",
+                                    delay, max_files_per_trigger, available_now, size, slide))
     return started
 
 
