@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flightspark.operators import feeds
 from flightspark.operators.rotations import flown
 from flightspark.schemas import DEPARTED_FIELDS, EVENT_SCHEMA, WHEELSOFF_FIELDS
-from flightspark.session import use_utc, with_known_size
+from flightspark.session import materialize, use_utc, with_known_size
 from flightspark.sinks.tables import replace_load, require_table
 from flightspark.streaming.loads import setting, start_loads
 from flightspark.streaming.monitor import without_copies
@@ -36,6 +36,8 @@ def learn(flights: DataFrame, folder: str, before: str) -> None:
     lost = F.col("arr_delay") - F.col("dep_delay")
     past = flights.filter(flown(flights) & lost.isNotNull() & (F.col("arr_time") < F.lit(before).cast("timestamp"))).select(
         "unique_carrier", *ROUTE, "taxi_out", "dep_delay", lost.alias("lost"))
+    # Three passes follow, and flights are costly to correct.
+    past = materialize(past)
     totals = past.agg(
         F.coalesce(F.avg("lost"), F.lit(0.0)).alias("usual_loss"), F.coalesce(F.avg("taxi_out"), F.lit(0.0)).alias("usual_taxi"),
         F.coalesce(F.avg("dep_delay"), F.lit(0.0)).alias("usual_delay"),

@@ -47,3 +47,20 @@ def test_forecast_without_history_or_fields(spark, root, scratch):
         "message_id", *[F.lit(None).cast(flights.schema[name].dataType).alias(name) for name in WHEELSOFF_FIELDS])
     for folder in ("nothing", "little"):
         assert math.isfinite(forecast.forecast(empty, f"{scratch}/{folder}").first().arr_delay_forecast)
+
+
+def test_flights_are_computed_once_for_all_lessons(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    # Flights made up for the test.
+    flights = spark.range(40).selectExpr(
+        "'AA' AS unique_carrier", "'ORD' AS origin", "'DFW' AS dest", "10 + id % 5 AS taxi_out", "id AS dep_delay", "2 * id AS arr_delay",
+        "timestamp'2015-03-07 12:00:00' AS arr_time", "false AS cancelled", "false AS diverted")
+    forecast.learn(flights.mapInPandas(counted, flights.schema), f"{scratch}/learnt", "2015-05-01 00:00:00")
+    assert spark.read.parquet(f"{scratch}/learnt/routes").count() == 1
+    assert read.value == 40
