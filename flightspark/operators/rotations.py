@@ -7,14 +7,24 @@ flights of one aircraft form a chain, and flights of any carriers form connectio
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Executors get the functions of this module with the tasks and need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DAY = 86_400
 # Minutes that an early arrival may be scheduled before its own departure.
 EARLY_ARRIVAL = 60
 MIN_CONNECTION = "30 minutes"
 MAX_CONNECTION = "4 hours"
+# Connections are counted for about so many flights at a time.
+FLIGHTS_AT_ONCE = 50_000
 
 
 def _moved_days(time: Column, days: Column) -> Column:
@@ -89,28 +99,67 @@ def flown(flights: DataFrame) -> Column:
     return ~F.coalesce(flights["cancelled"], F.lit(False)) & ~F.coalesce(flights["diverted"], F.lit(False))
 
 
+def _earlier(values: np.ndarray, ends: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """How many of ``values[:end]`` are below ``limit``, for each pair of the two.
+
+    Each beginning is put together from sorted blocks of 1, 2, 4, ... values.
+    """
+    ranked = np.unique(values)
+    ranks, below, size = np.searchsorted(ranked, values), np.searchsorted(ranked, limits), len(ranked) + 1
+    places, found = np.arange(len(values)), np.zeros(len(ends), np.int64)
+    for bits in range(len(values).bit_length()):
+        blocks = np.sort((places >> bits) * size + ranks)
+        used = np.flatnonzero(ends >> bits & 1)
+        block = (ends[used] >> bits) - 1
+        found[used] += np.searchsorted(blocks, block * size + below[used]) - (block << bits)
+    return found
+
+
+def _onward(arrivals: pd.DataFrame, departures: pd.DataFrame, group: str) -> tuple[np.ndarray, np.ndarray]:
+    """For each arrival the departures of its ``group`` planned within its reach, and those of them that leave too early."""
+    planned = np.unique(departures["since"])
+    size = len(planned) + 1
+    keys = departures[group].to_numpy() * size + np.searchsorted(planned, departures["since"])
+    order, start = np.argsort(keys), arrivals[group].to_numpy() * size
+    first = np.searchsorted(keys[order], start + np.searchsorted(planned, arrivals["since"]))
+    end = np.searchsorted(keys[order], start + np.searchsorted(planned, arrivals["until"], "right"))
+    left, ready = departures["at"].to_numpy()[order], arrivals["at"].to_numpy()
+    return end - first, _earlier(left, end, ready) - _earlier(left, first, ready)
+
+
+def _count_onward(moves: pd.DataFrame) -> pd.DataFrame:
+    """``day, airport, connections, missed`` of whole airports and days."""
+    moves["place"] = moves.groupby(["airport", "day"]).ngroup().astype("int64")
+    other = pd.factorize(moves["other"])[0].astype("int64") + 1
+    moves["route"] = moves["place"] * (other.max() + 1) + other
+    arrivals, departures = moves[moves["arriving"]].copy(), moves[~moves["arriving"]]
+    (everywhere, early), (back, early_back) = (_onward(arrivals, departures, group) for group in ("place", "route"))
+    arrivals["connections"], arrivals["missed"] = everywhere - back, early - early_back
+    return arrivals.groupby(["day", "airport"], as_index=False)[["connections", "missed"]].sum()
+
+
 def connection_counts(flights: DataFrame, shortest: str = MIN_CONNECTION, longest: str = MAX_CONNECTION) -> DataFrame:
     """``day, airport, connections, missed``: planned connections, and those the first flight's delay broke.
 
-    Equal flights are counted before they meet, and an arrival meets only departures
-    of its airport in the hours it can reach.  What one task compares is thus bounded
-    by an airport's timetable of an hour, not by the rows; pairs are added up where
-    they arise.
+    Pairs are counted and never formed: sorted departures tell how many of them lie
+    within an arrival's reach, and how many of these go back to where it came from.
+    The work thus grows with the flights, however busy an airport is.  A task
+    holds some airports' flights of a day at a time.
     """
     least, most = (F.expr(f"INTERVAL {length}") for length in (shortest, longest))
-    arrivals = flights.groupBy(F.col("dest").alias("airport"), F.col("origin").alias("came_from"), "crs_arr_time", "arr_time").agg(
-        F.count("*").alias("arriving"))
-    departures = flights.groupBy(F.col("origin").alias("airport"), F.col("dest").alias("goes_to"), "crs_dep_time", "dep_time").agg(
-        F.count("*").alias("departing"))
-
-    def hour(time: Column) -> Column:
-        return F.floor(F.unix_seconds(time) / 3600)
-
-    reach = F.sequence(hour(F.col("crs_arr_time") + least), hour(F.col("crs_arr_time") + most))
-    pairs = arrivals.withColumn("hour", F.explode(reach)).join(
-        departures.withColumn("hour", hour(F.col("crs_dep_time"))), ["airport", "hour"]).filter(
-        F.col("crs_dep_time").between(F.col("crs_arr_time") + least, F.col("crs_arr_time") + most)
-        & ~F.col("goes_to").eqNullSafe(F.col("came_from")))
-    both, late = F.col("arriving") * F.col("departing"), F.col("dep_time") < F.col("arr_time") + least
-    return pairs.groupBy(F.to_date("crs_arr_time").alias("day"), "airport").agg(
-        F.sum(both).alias("connections"), F.sum(F.when(late, both).otherwise(0)).alias("missed"))
+
+    def moves(airport: str, other: str, arriving: bool, day: Column, *times: Column) -> DataFrame:
+        return flights.filter(F.col(airport).isNotNull()).select(
+            F.col(airport).alias("airport"), F.col(other).alias("other"), F.lit(arriving).alias("arriving"), day.alias("day"),
+            *[F.unix_micros(time).alias(name) for name, time in zip(("since", "until", "at"), times)])
+
+    planned, due = F.col("crs_dep_time"), F.col("crs_arr_time")
+    # A departure can be reached from arrivals of these days.
+    days = F.explode(F.sequence(F.to_date(planned - most), F.to_date(planned - least)))
+    both = moves("dest", "origin", True, F.to_date(due), due + least, due + most, F.col("arr_time") + least).unionByName(
+        moves("origin", "dest", False, days, planned, planned, F.col("dep_time")))
+    parts = flights.count() // FLIGHTS_AT_ONCE + 1
+    part = F.pmod(F.xxhash64("airport", "day"), F.lit(parts))
+    counted = both.withColumn("day", F.unix_date("day")).groupBy(part.alias("part")).applyInPandas(
+        _count_onward, "day int, airport string, connections long, missed long")
+    return counted.filter("connections > 0").withColumn("day", F.date_from_unix_date("day"))

@@ -120,3 +120,14 @@ def test_connections_equal_all_pairs(spark, root, repaired):
     twice = connection_counts(spark.createDataFrame(flights[:200] * 2, ", ".join(
         f"{name} {kind}" for name, kind in E.flight_day_repair(spark, root).dtypes)))
     assert {tuple(r) for r in twice.collect()} == count_pairs(flights[:200] * 2)
+
+
+def test_a_busy_airport_does_not_form_all_pairs(spark):
+    # Flights made up for the test: n arrivals and n departures of one airport, which all connect.
+    n = 200_000
+    flights = spark.range(2 * n).selectExpr(
+        f"IF(id < {n}, 'AAA', 'HUB') AS origin", f"IF(id < {n}, 'HUB', 'BBB') AS dest",
+        *[f"timestamp_micros(unix_micros(TIMESTAMP '2015-05-01 {clock}') + id % {n}) AS {name}" for name, clock in (
+            ("crs_dep_time", "12:00:00"), ("dep_time", "12:00:00"), ("crs_arr_time", "10:00:00"), ("arr_time", "11:30:00"))])
+    found = connection_counts(flights).filter("airport = 'HUB'").collect()
+    assert [tuple(r) for r in found] == [(dt.date(2015, 5, 1), "HUB", n * n, n * (n - 1) // 2)]
