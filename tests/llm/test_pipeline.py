@@ -2,11 +2,13 @@
 
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from flightspark.llm import decontaminate, exact_dedup, near_dedup
+from flightspark.llm import decontaminate, exact_dedup, near_dedup, toxicity
+from flightspark.llm.storage import BATCH_BYTES
 
 ITEM = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
 SCHEMA = "doc_id long, text string, lang string, source string, mark string"
@@ -30,6 +32,23 @@ def test_only_contaminated_rows_go(spark):
         (1, "clean"), (2, None)]
 
 
+def test_long_texts_reach_python_in_short_batches(spark):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(limit)
+    toxicity.toxicity_score(F.col("text"), toxicity.ToxicityModel({}, 0.0))
+
+    @F.pandas_udf("long")
+    def together(texts: pd.Series) -> pd.Series:
+        return pd.Series([texts.str.len().sum()] * len(texts))
+
+    texts = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("word "), 100_000).alias("text"))
+    assert texts.select(together("text").alias("n")).agg(F.max("n")).first()[0] <= BATCH_BYTES + 500_000
+    spark.conf.set(limit, "1000")
+    toxicity.toxicity_score(F.col("text"), toxicity.ToxicityModel({}, 0.0))
+    assert spark.conf.get(limit).rstrip("b") == "1000"
+    spark.conf.unset(limit)
+
+
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     """Tables of 400 invented texts, a quarter of them marked by one word, with copies and a benchmark passage."""
