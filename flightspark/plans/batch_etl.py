@@ -1,7 +1,8 @@
 """The batch job: correct flights once and write three outputs.
 
 Flights are read (19 columns), conformed, optionally sampled, and
-time-corrected.  The corrected rows are materialized once, so the JSON-lines
+time-corrected.  The corrected rows are materialized once, the raw fields only
+of those left out, so the JSON-lines
 folder, the corrected-flights table and the event table all reflect the same
 rows, the same sample included.  Left-out rows go to a reject folder with
 their reason.
@@ -44,7 +45,8 @@ def run_batch_etl(flights: DataFrame, lookups: Lookups, targets: BatchTargets,
     require_table(spark, targets.flights_table)
     require_table(spark, targets.events_table)
     scanned = sample_flights(flight_table_scan(flights), sample_rate)
-    everything = materialize(corrected_with_reasons(scanned, lookups))
+    left_out = F.when(F.col("reason").isNotNull(), F.col("raw"))
+    everything = materialize(corrected_with_reasons(scanned, lookups).withColumn("raw", left_out))
     corrected = everything.filter(F.col("reason").isNull()).select(*FLIGHT_FIELDS)
     write_flight_json_lines(corrected, targets.json_folder)
     overwrite_table(corrected, targets.flights_table)
