@@ -103,14 +103,16 @@ def decoded_archive_stream(spark: SparkSession, feed_paths: Feeds,
 
 def quarantine_stream(spark: SparkSession, feed_paths: Feeds,
                       max_files: int | None = None, horizon: str = DEFAULT_COPY_HORIZON) -> DataFrame:
-    """Messages of all feeds whose body is not a JSON object, once each."""
-    parts = [without_copies(s, horizon) for s in _topic_streams(spark, feed_paths, max_files).values()]
+    """Messages of all feeds whose body is not a JSON object, once each.
+
+    Only these are shuffled and remembered to recognise copies.
+    """
+    streams = _topic_streams(spark, feed_paths, max_files).values()
+    parts = [without_copies(feeds.undecodable(s, body="value"), horizon) for s in streams]
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
-    return feeds.undecodable(merged, body="value").select(
-        "message_id", "topic", "publish_ts", F.col("value").alias("body")
-    )
+    return merged.select("message_id", "topic", "publish_ts", F.col("value").alias("body"))
 
 
 def start_delays(spark: SparkSession, feed_paths: Feeds, table: str, checkpoint: str, name: str, delay: str = DEFAULT_DELAY,

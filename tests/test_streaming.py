@@ -194,3 +194,14 @@ def test_new_checkpoint_at_a_used_path_keeps_all_rows(spark, scratch):
             # What someone does who starts again from nothing at the same place.
             os.rename(targets.checkpoint_root, f"{scratch}/set-aside")
     assert sorted(r.origin for r in spark.table(targets.archive_table).collect()) == ["AAA", "BBB"]
+
+
+def test_the_quarantine_remembers_only_bad_messages(spark, scratch):
+    # Made-up messages; one is cut short and comes twice.
+    bad = ("departed", msg(9, "departed", "AAA", "2015-05-01 12:00:00", text='{"cut": '))
+    good = [("departed", msg(i, "departed", "AAA", "2015-05-01 12:00:00")) for i in range(5)]
+    paths, targets = publish(spark, scratch, [[*good, bad, bad]]), make_targets(spark, scratch)
+    (query,) = monitor.start_monitor(spark, paths, targets, queries=("quarantine",), state_partitions=2)
+    query.awaitTermination()
+    assert sum(operator["numRowsUpdated"] for operator in query.recentProgress[0]["stateOperators"]) == 1
+    assert [row.message_id for row in spark.table(targets.quarantine_table).collect()] == [9]
